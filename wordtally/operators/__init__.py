@@ -13,7 +13,7 @@ from wordtally.operators.estimates import (
     heavy_hitters,
     length_quantiles,
 )
-from wordtally.operators.numbering import number_within, top_per_group
+from wordtally.operators.numbering import later_minimum, number_within, top_per_group
 from wordtally.operators.tokens import classify_length, split_lines, tokenize
 
 __all__ = [
@@ -22,6 +22,7 @@ __all__ = [
     "heavy_hitters",
     "length_distribution",
     "length_histogram",
+    "later_minimum",
     "length_quantiles",
     "line_word_counts",
     "merge_counts",

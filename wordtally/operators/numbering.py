@@ -63,3 +63,31 @@ def top_per_group(
     """
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(rank, F.row_number().over(w)).where(F.col(rank) <= k)
+
+
+def later_minimum(
+    df: DataFrame,
+    group: str,
+    order: str,
+    value: str,
+    *,
+    out: str,
+    chunk_bits: int = DEFAULT_CHUNK_BITS,
+) -> DataFrame:
+    """Add ``out``: the least ``value`` among rows of the same group with a greater ``order``.
+
+    Null when no later row exists.  ``order`` must be a non-negative integer unique
+    within its group.  Like ``number_within`` it works chunk by chunk: a window
+    inside each (group, chunk) plus a window over one summary row per chunk.
+    """
+    chunked = df.withColumn("_chunk", F.shiftright(F.col(order), chunk_bits))
+    chunk_min = chunked.groupBy(group, "_chunk").agg(F.min(value).alias("_cmin"))
+    later_chunks = Window.partitionBy(group).orderBy(F.desc("_chunk")).rowsBetween(Window.unboundedPreceding, -1)
+    after = chunk_min.select(group, "_chunk", F.min("_cmin").over(later_chunks).alias("_after"))
+    inside = Window.partitionBy(group, "_chunk").orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        chunked.withColumn("_in", F.min(value).over(inside))
+        .join(after, [group, "_chunk"], "inner")
+        .withColumn(out, F.least("_in", "_after"))
+        .drop("_chunk", "_in", "_after")
+    )

@@ -8,8 +8,8 @@ from wordtally.sources.corpus import corpus_lines, corpus_text
 from wordtally.sources.tables import read_table
 
 
-def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_table(spark, data_dir, name)
+def table(spark: SparkSession, data_dir: str, name: str, **options) -> DataFrame:
+    return read_table(spark, data_dir, name, **options)
 
 
 def lines_of_corpus(spark: SparkSession, data_dir: str, **options) -> DataFrame:

@@ -30,17 +30,20 @@ def file_table(corpus_files: DataFrame, *extra: str) -> DataFrame:
     )
 
 
-def line_records(file_lines: DataFrame, *extra: str, keep_null: bool = False) -> DataFrame:
+def line_records(
+    file_lines: DataFrame, *extra: str, keep_null: bool = False, dedup: bool = True
+) -> DataFrame:
     """Distinct line records ``(file_id, byte_offset, line, *extra)``.
 
     Rows equal in (file_id, byte_offset) are copies, so a distinct over any set of
     their columns removes exactly the repeats.  Null lines are dropped unless
-    ``keep_null``.
+    ``keep_null``.  ``dedup=False`` skips the shuffle for callers whose result
+    does not change with repeats (distinct counts, for instance).
     """
     rows = file_lines.select("file_id", "byte_offset", "line", *extra)
     if not keep_null:
         rows = rows.where(F.col("line").isNotNull())
-    return rows.distinct()
+    return rows.distinct() if dedup else rows
 
 
 def corpus_lines(
@@ -49,6 +52,7 @@ def corpus_lines(
     *,
     unlisted: str = "keep",
     keep_null: bool = False,
+    dedup: bool = True,
     extra: tuple[str, ...] = (),
     file_extra: tuple[str, ...] = (),
 ) -> DataFrame:
@@ -61,7 +65,7 @@ def corpus_lines(
     """
     if unlisted not in ("keep", "drop"):
         raise ValueError("unlisted must be 'keep' or 'drop'")
-    lines = line_records(file_lines, *extra, keep_null=keep_null)
+    lines = line_records(file_lines, *extra, keep_null=keep_null, dedup=dedup)
     files = file_table(corpus_files, *file_extra)
     if unlisted == "drop":
         joined = lines.join(files.where(~F.col("bookkeeping")), "file_id", "inner")
