@@ -9,8 +9,6 @@ fits in 64 bits.  Records failing that are set aside with a reason.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +16,7 @@ from wordtally.functions.text import length_category, utf16_length
 from wordtally.operators.counts import merge_counts, word_count
 from wordtally.plans.inputs import table
 from wordtally.plans.requests import WORD_COUNT_JOBS, input_corpus
-from wordtally.session import new_output_dir
+from wordtally.session import is_complete, new_output_dir
 from wordtally.sinks.text import parse_count_record
 from wordtally.sources.corpus import corpus_text
 
@@ -158,7 +156,7 @@ def upsert_totals(totals: DataFrame, path: str) -> DataFrame:
     from the same deterministic inputs.
     """
     spark = totals.sparkSession
-    if not os.path.exists(os.path.join(path, "_SUCCESS")) or not path.startswith("/"):
+    if not is_complete(spark, path):
         totals.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
