@@ -60,3 +60,12 @@ def test_query_matches_sql(spark, small_dir, con, query, sql):
 def test_documents_histogram_known_values(spark, tiny_dir):
     got = {r.category: r.cnt for r in documents.documents_length_histogram(spark, tiny_dir).collect()}
     assert got == {"Short words": 38617, "Medium words": 25756, "Long words": 12109, "Extra-long words": 2565}
+
+
+def test_line_positions_with_small_chunks(spark, small_dir, con):
+    """Many chunks per file: ranks and late lines must not depend on the chunk size."""
+    lines = spark.read.parquet(f"{small_dir}/file_lines.parquet")
+    files = spark.read.parquet(f"{small_dir}/corpus_files.parquet")
+    numbered = line_table.numbered_line_records(lines, files, chunk_bits=6).where("line IS NOT NULL")
+    assert_same(numbered, con, line_table.READ_CORPUS_LINES_SQL)
+    assert_same(reports.line_delivery_report(spark, small_dir, chunk_bits=6), con, reports.LINE_DELIVERY_REPORT_SQL)

@@ -13,11 +13,12 @@ from wordtally.operators.estimates import (
     heavy_hitters,
     length_quantiles,
 )
-from wordtally.operators.numbering import later_minimum, number_within, top_per_group
+from wordtally.operators.numbering import chunk_summaries, later_minimum, number_within, top_per_group, with_chunk
 from wordtally.operators.tokens import classify_length, split_lines, tokenize
 
 __all__ = [
     "approx_distinct_words",
+    "chunk_summaries",
     "classify_length",
     "heavy_hitters",
     "length_distribution",
@@ -31,5 +32,6 @@ __all__ = [
     "split_lines",
     "tokenize",
     "top_per_group",
+    "with_chunk",
     "word_count",
 ]

@@ -18,6 +18,22 @@ from pyspark.sql import functions as F
 DEFAULT_CHUNK_BITS = 20
 
 
+def with_chunk(df: DataFrame, order: str, *, chunk_bits: int = DEFAULT_CHUNK_BITS, chunk: str = "_chunk") -> DataFrame:
+    """Add the chunk of a non-negative integer ordering key: ``order >> chunk_bits``."""
+    return df.withColumn(chunk, F.shiftright(F.col(order), chunk_bits))
+
+
+def chunk_summaries(df: DataFrame, group: str, *, chunk: str = "_chunk") -> DataFrame:
+    """``(group, chunk, _n, _base)``: rows per chunk and rows in the group's earlier chunks.
+
+    One small row per chunk; the running sum over a group's chunks is the only
+    window that sees a whole group, and it sees one row per chunk.
+    """
+    sizes = df.groupBy(group, chunk).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(group).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
+    return sizes.withColumn("_base", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+
+
 def number_within(
     df: DataFrame,
     group: str,
@@ -25,25 +41,29 @@ def number_within(
     *,
     out: str = "line_no",
     chunk_bits: int = DEFAULT_CHUNK_BITS,
+    chunk: str | None = None,
+    summaries: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out``: the 1-based rank of ``order`` within ``group``.
 
     ``order`` must be a non-negative integer that is unique within its group
-    (such as a byte offset among distinct lines).  Rows are shuffled by
-    (group, chunk), so a group larger than one task spreads over many.
+    (such as a byte offset among distinct lines).  Rows are ranked inside
+    (group, chunk) and offset by the sizes of the earlier chunks, so a group
+    larger than one task spreads over many.  Pass ``chunk`` to reuse an existing
+    chunk column (for input already partitioned by group and chunk, no shuffle of
+    the rows is added) and ``summaries`` to reuse ``chunk_summaries`` of ``df``,
+    possibly with extra per-chunk columns, which are carried to the output.
     """
-    chunked = df.withColumn("_chunk", F.shiftright(F.col(order), chunk_bits))
-    sizes = chunked.groupBy(group, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy(group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    bases = sizes.select(
-        group, "_chunk", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_base")
-    )
-    inside = Window.partitionBy(group, "_chunk").orderBy(order)
-    ranked = chunked.withColumn("_r", F.row_number().over(inside))
+    if chunk is None:
+        df = with_chunk(df, order, chunk_bits=chunk_bits)
+        chunk = "_chunk"
+    bases = (summaries if summaries is not None else chunk_summaries(df, group, chunk=chunk)).drop("_n")
+    inside = Window.partitionBy(group, chunk).orderBy(order)
+    ranked = df.withColumn("_r", F.row_number().over(inside))
     return (
-        ranked.join(bases, [group, "_chunk"], "inner")
+        ranked.join(bases, [group, chunk], "inner")
         .withColumn(out, (F.col("_base") + F.col("_r")).cast("bigint"))
-        .drop("_chunk", "_base", "_r")
+        .drop(chunk, "_base", "_r")
     )
 
 
@@ -73,6 +93,7 @@ def later_minimum(
     *,
     out: str,
     chunk_bits: int = DEFAULT_CHUNK_BITS,
+    chunk: str | None = None,
 ) -> DataFrame:
     """Add ``out``: the least ``value`` among rows of the same group with a greater ``order``.
 
@@ -80,14 +101,16 @@ def later_minimum(
     within its group.  Like ``number_within`` it works chunk by chunk: a window
     inside each (group, chunk) plus a window over one summary row per chunk.
     """
-    chunked = df.withColumn("_chunk", F.shiftright(F.col(order), chunk_bits))
-    chunk_min = chunked.groupBy(group, "_chunk").agg(F.min(value).alias("_cmin"))
-    later_chunks = Window.partitionBy(group).orderBy(F.desc("_chunk")).rowsBetween(Window.unboundedPreceding, -1)
-    after = chunk_min.select(group, "_chunk", F.min("_cmin").over(later_chunks).alias("_after"))
-    inside = Window.partitionBy(group, "_chunk").orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, -1)
+    if chunk is None:
+        df = with_chunk(df, order, chunk_bits=chunk_bits)
+        chunk = "_chunk"
+    chunk_min = df.groupBy(group, chunk).agg(F.min(value).alias("_cmin"))
+    later_chunks = Window.partitionBy(group).orderBy(F.desc(chunk)).rowsBetween(Window.unboundedPreceding, -1)
+    after = chunk_min.select(group, chunk, F.min("_cmin").over(later_chunks).alias("_after"))
+    inside = Window.partitionBy(group, chunk).orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        chunked.withColumn("_in", F.min(value).over(inside))
-        .join(after, [group, "_chunk"], "inner")
+        df.withColumn("_in", F.min(value).over(inside))
+        .join(after, [group, chunk], "inner")
         .withColumn(out, F.least("_in", "_after"))
-        .drop("_chunk", "_in", "_after")
+        .drop(chunk, "_in", "_after")
     )

@@ -5,22 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtally.operators.numbering import number_within
+from wordtally.operators.numbering import DEFAULT_CHUNK_BITS, chunk_summaries, number_within, with_chunk
 from wordtally.plans.inputs import table
 from wordtally.session import new_output_dir
-from wordtally.sources.corpus import corpus_lines
+from wordtally.sources.corpus import file_table
 
 
-def numbered_line_records(file_lines: DataFrame, corpus_files: DataFrame) -> DataFrame:
+def numbered_line_records(
+    file_lines: DataFrame, corpus_files: DataFrame, *, chunk_bits: int = DEFAULT_CHUNK_BITS
+) -> DataFrame:
     """Distinct records of non-bookkeeping files with their position in the file.
 
     Columns ``(corpus, file_id, line_no, byte_offset, line)``.  ``line_no`` ranks
     the byte offset among the file's distinct offsets, counting records whose
     text is null (they stay in the result with a null line).  Files missing from
     the listing are kept with a null corpus.
+
+    One shuffle of the records, keyed by (file, chunk of byte offsets), serves the
+    dedup, the chunk sizes and the ranking inside chunks.  The file listing is
+    joined to the small per-chunk table, so the records are never shuffled by
+    file alone, where one huge file would fill a task.
     """
-    recs = corpus_lines(file_lines, corpus_files, unlisted="keep", keep_null=True)
-    return number_within(recs, "file_id", "byte_offset", out="line_no").select(
+    recs = with_chunk(file_lines.select("file_id", "byte_offset", "line"), "byte_offset", chunk_bits=chunk_bits)
+    recs = recs.repartition("file_id", "_chunk").distinct()
+    summaries = chunk_summaries(recs, "file_id").join(file_table(corpus_files), "file_id", "left")
+    numbered = number_within(recs, "file_id", "byte_offset", out="line_no", chunk="_chunk", summaries=summaries)
+    return numbered.where(~F.coalesce(F.col("bookkeeping"), F.lit(False))).select(
         "corpus", "file_id", "line_no", "byte_offset", "line"
     )
 
