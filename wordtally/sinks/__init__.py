@@ -4,7 +4,9 @@ from wordtally.sinks.text import (
     format_counts,
     parse_count_record,
     read_counts,
+    route_by_key,
     sort_counts,
+    write_category_files,
     write_counts,
     write_routed,
 )
@@ -13,7 +15,9 @@ __all__ = [
     "format_counts",
     "parse_count_record",
     "read_counts",
+    "route_by_key",
     "sort_counts",
+    "write_category_files",
     "write_counts",
     "write_routed",
 ]

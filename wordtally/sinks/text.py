@@ -81,6 +81,15 @@ def write_counts(
     )
 
 
+def route_by_key(key: Column | str, routes: dict[str, int], default: int) -> Column:
+    """Output file of each key: ``routes[key]`` when listed, else ``default``."""
+    k = _col(key)
+    expr = F.lit(default)
+    for value, number in sorted(routes.items()):
+        expr = F.when(k == F.lit(value), F.lit(number)).otherwise(expr)
+    return expr
+
+
 def write_category_files(
     df: DataFrame, path: str, *, key: str = "category", cnt: str = "cnt", category: str = "category", sep: str = "\t"
 ) -> None:
