@@ -187,3 +187,25 @@ def test_approx_distinct_within_tolerance(spark, small_dir):
     assert set(got) == set(exact_corpus)
     for c, v in got.items():
         assert abs(v - exact_corpus[c]) <= 0.05 * exact_corpus[c]
+
+
+def test_duplicate_file_groups(spark, small_dir):
+    from wordtally.plans import vocabulary
+
+    files = model.load(small_dir, "corpus_files")
+    files = files[~files.file_name.map(model.bookkeeping)]
+    recs = model.load(small_dir, "file_lines").drop_duplicates(["file_id", "byte_offset"])
+    content = {}
+    for fid, grp in recs.groupby("file_id"):
+        content[fid] = ("lines", frozenset(zip(grp.byte_offset, grp.line.where(grp.line.notna(), None))))
+    cont = model.load(small_dir, "file_contents")
+    for fid, c in zip(cont.file_id, cont.content):
+        if c is not None:
+            content[fid] = ("bytes", bytes(c))
+    groups = {}
+    for fid, corpus in zip(files.file_id, files.corpus):
+        if fid in content:
+            groups.setdefault((corpus, content[fid]), []).append(fid)
+    exp = sorted((c, f, len(fs)) for (c, _), fs in groups.items() if len(fs) > 1 for f in fs)
+    got = sorted((r.corpus, r.file_id, r.copies) for r in vocabulary.duplicate_file_groups(spark, small_dir).collect())
+    assert got == exp and len(exp) > 0
