@@ -7,7 +7,7 @@ codec), and the attempt's status.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordtally.functions.text import binary_text, length_category, output_file_of_category, utf16_length
@@ -86,15 +86,11 @@ def resume_interrupted_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def request_results(
-    job_runs: DataFrame, corpus_files: DataFrame, file_lines: DataFrame, file_contents: DataFrame
-) -> DataFrame:
-    """Result records of every accepted request: ``(run_id, output_file, key, cnt)``.
+def _ranked_requests(job_runs: DataFrame, corpus_files: DataFrame) -> DataFrame:
+    """Accepted requests with the rank of their submission time within their corpus.
 
-    A request reads its corpus as it stood at submission: files that had arrived
-    and line records delivered by then.  Histogram and word-count requests share
-    one aggregate keyed by (run, key), where the key is the category label or the
-    word.  Word-count keys go to file ``hash(word) mod reducers``.
+    Columns ``(run_id, job, _files, corpus, submitted_at, _rank)``; requests of a
+    corpus submitted at the same instant share a rank.
     """
     checks = request_checks(job_runs, corpus_files).where("accepted")
     accepted = job_runs.join(checks, "run_id", "left_semi").select(
@@ -102,31 +98,91 @@ def request_results(
         "job",
         "submitted_at",
         F.coalesce("reducers", F.lit(1)).alias("_files"),
-        input_corpus("input_path").alias("_input"),
+        input_corpus("input_path").alias("corpus"),
     )
+    by_time = Window.partitionBy("corpus").orderBy("submitted_at")
+    return accepted.withColumn("_rank", F.dense_rank().over(by_time))
+
+
+def _request_intervals(ranked: DataFrame) -> tuple[DataFrame, Column]:
+    """Time intervals between consecutive request times of a corpus, one row per day they cover.
+
+    Interval ``_rank`` holds the times after the previous request time and up to
+    its own.  The first interval is open to the past and starts at the day of the
+    earliest request of all corpora, the day every earlier time is clamped to.
+    Returns the intervals ``(corpus, _rank, _after, _upto, _day)`` and the first
+    day as a scalar-subquery column.
+    """
+    times = ranked.select("corpus", "_rank", F.col("submitted_at").alias("_upto")).distinct()
+    prev = Window.partitionBy("corpus").orderBy("_rank")
+    first_day = ranked.select(F.min(F.to_date("submitted_at"))).scalar()
+    spans = times.withColumn("_after", F.lag("_upto").over(prev))
+    start = F.greatest(F.coalesce(F.to_date("_after"), first_day), first_day)
+    return spans.select(
+        "corpus", "_rank", "_after", "_upto", F.explode(F.sequence(start, F.to_date("_upto"))).alias("_day")
+    ), first_day
+
+
+def request_results(
+    job_runs: DataFrame, corpus_files: DataFrame, file_lines: DataFrame, file_contents: DataFrame
+) -> DataFrame:
+    """Result records of every accepted request: ``(run_id, output_file, key, cnt)``.
+
+    A request reads its corpus as it stood at submission: files that had arrived
+    and line records delivered by then, so a line counts for every request of its
+    corpus submitted at or after ``max(arrived_at, ingested_at)``.
+
+    The text is tokenized once, not once per request: each line joins the
+    interval between consecutive request times that first sees it (an equi-join
+    on (corpus, day) plus a filter), words are counted per (corpus, interval),
+    the counts are made cumulative over the intervals, and each cumulative row is
+    expanded only over the request ranks it serves.  Histogram requests sum the
+    same word counts by category.  Word-count keys go to file
+    ``hash(word) mod reducers``; categories to file 0 (short, medium) or 1.
+    """
+    ranked = _ranked_requests(job_runs, corpus_files)
+    intervals, first_day = _request_intervals(ranked)
     text = corpus_text(
         corpus_files, file_lines, file_contents, line_extra=("ingested_at",), file_extra=("arrived_at",)
     )
-    as_of = text.join(
-        accepted,
-        (F.col("corpus") == F.col("_input"))
-        & (F.col("arrived_at") <= F.col("submitted_at"))
-        & (F.col("ingested_at").isNull() | (F.col("ingested_at") <= F.col("submitted_at"))),
-        "inner",
-    ).select("run_id", "job", "_files", "line")
-    tokens = tokenize(as_of, "line", keep=["run_id", "job", "_files"])
-    is_hist = F.col("job") == HISTOGRAM_JOB
-    keyed = tokens.select(
+    seen = F.greatest(F.col("arrived_at"), F.coalesce(F.col("ingested_at"), F.col("arrived_at")))
+    lines = text.select("corpus", "line", seen.alias("_seen")).withColumn(
+        "_day", F.greatest(F.to_date("_seen"), first_day)
+    )
+    bucketed = lines.join(intervals, ["corpus", "_day"], "inner").where(
+        (F.col("_seen") <= F.col("_upto")) & (F.col("_after").isNull() | (F.col("_seen") > F.col("_after")))
+    )
+    per_interval = tokenize(bucketed.select("corpus", "_rank", "line"), "line", keep=["corpus", "_rank"]).groupBy(
+        "corpus", "_rank", "word"
+    ).agg(F.count(F.lit(1)).alias("_n"))
+    last_rank = ranked.groupBy("corpus").agg(F.max("_rank").alias("_last"))
+    along = Window.partitionBy("corpus", "word").orderBy("_rank")
+    cumulative = (
+        per_interval.withColumn("_cnt", F.sum("_n").over(along.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("_next", F.lead("_rank").over(along))
+        .join(last_rank, "corpus", "inner")
+    )
+    served = cumulative.select(
+        "corpus",
+        "word",
+        "_cnt",
+        F.explode(F.sequence(F.col("_rank"), F.coalesce(F.col("_next") - 1, F.col("_last")))).alias("_rank"),
+    )
+    per_request = served.join(ranked.select("run_id", "job", "_files", "corpus", "_rank"), ["corpus", "_rank"])
+    words = per_request.where(F.col("job") != HISTOGRAM_JOB).select(
         "run_id",
-        "job",
-        "_files",
-        F.when(is_hist, length_category(utf16_length("word"))).otherwise(F.col("word")).alias("key"),
+        F.pmod(F.xxhash64(binary_text("word")), F.col("_files")).cast("int").alias("output_file"),
+        F.col("word").alias("key"),
+        F.col("_cnt").alias("cnt"),
     )
-    counts = keyed.groupBy("run_id", "job", "_files", "key").agg(F.count(F.lit(1)).alias("cnt"))
-    output_file = F.when(is_hist, output_file_of_category("key")).otherwise(
-        F.pmod(F.xxhash64(binary_text("key")), F.col("_files"))
+    hist = (
+        per_request.where(F.col("job") == HISTOGRAM_JOB)
+        .select("run_id", length_category(utf16_length("word")).alias("key"), "_cnt")
+        .groupBy("run_id", "key")
+        .agg(F.sum("_cnt").alias("cnt"))
+        .select("run_id", output_file_of_category("key").cast("int").alias("output_file"), "key", "cnt")
     )
-    return counts.select("run_id", output_file.cast("int").alias("output_file"), "key", "cnt")
+    return words.unionByName(hist)
 
 
 def run_requests(
