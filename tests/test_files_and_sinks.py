@@ -14,7 +14,7 @@ from wordtally.operators.counts import length_histogram, word_count
 from wordtally.sinks.text import read_counts, write_category_files, write_counts, write_routed
 from wordtally.sources.files import read_lines, read_numbered_lines
 
-# A small corpus with CRLF and LF endings, an empty line, leading and trailing
+# A small made-up corpus with CRLF and LF endings, an empty line, leading and trailing
 # spaces, mixed case, punctuation, quotes and a space in a file name.
 CORPUS = {
     "a.txt": b'  The cat, the cat \r\n\r\n"Remarkable!" said the neighbour',
@@ -54,6 +54,7 @@ def test_read_lines_reader_rules(spark, tmp_path):
 
 
 def test_read_lines_invalid_bytes(spark, tmp_path):
+    # A deliberately corrupted file, made up for the test.
     folder = _write_files(str(tmp_path / "in"), {"bad.txt": b"a\xff a\xfe"})
     counts = word_count(read_lines(spark, folder), "line").collect()
     assert [(r.word, r.cnt) for r in counts] == [("a\ufffd", 2)]

@@ -72,6 +72,7 @@ def test_line_array_boundaries(spark):
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.binary(max_size=12), min_size=1, max_size=25))
 def test_decode_matches_python_replacement(spark, blobs):
+    # Random byte strings, mostly invalid UTF-8, generated for the test.
     df = spark.createDataFrame([(i, b) for i, b in enumerate(blobs)], "i int, b binary")
     got = {r.i: r.t for r in df.select("i", decode_utf8("b").alias("t")).collect()}
     for i, b in enumerate(blobs):
@@ -82,6 +83,7 @@ def test_decode_matches_python_replacement(spark, blobs):
 
 
 def test_decode_known_sequences(spark):
+    # Deliberately corrupted byte sequences, made up for the test.
     cases = [b"\xef\xbb\xbfab", b"a\xff a\xfe", b"\xe2\x82x", b"\xf0\x9f\x98", b"\xed\xa0\x80", b"\xef\xbf\xbd"]
     df = spark.createDataFrame([(i, b) for i, b in enumerate(cases)], "i int, b binary")
     got = {r.i: r.t for r in df.select("i", decode_utf8("b").alias("t")).collect()}
