@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import duckdb
@@ -21,8 +22,9 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 def _value(v):
     if v is None or v is pd.NA or v is pd.NaT or (isinstance(v, float) and math.isnan(v)):
         return None
-    if isinstance(v, pd.Timestamp):
-        return (v.tz_convert("UTC") if v.tzinfo else v).tz_localize(None)
+    if isinstance(v, (pd.Timestamp, datetime.date)):
+        ts = pd.Timestamp(v)
+        return (ts.tz_convert("UTC") if ts.tzinfo else ts).tz_localize(None)
     if isinstance(v, float):
         return int(v) if v.is_integer() and abs(v) < 2**53 else round(v, 9)
     if hasattr(v, "item"):

@@ -46,7 +46,9 @@ def test_per_line_counts_add_no_shuffle_after_dedup(spark, small_dir):
 def test_histogram_is_partially_aggregated(spark, small_dir):
     plan = _plan(documents.documents_length_histogram(spark, small_dir))
     assert "partial_count" in plan
-    assert plan.count("Exchange hashpartitioning") == 1
+    # One exchange for the four category keys (plus, for a table read as a single
+    # split, the spread of the documents by their key).
+    assert plan.count("Exchange hashpartitioning(category") == 1
 
 
 def test_top_words_limit_before_shuffle(spark, small_dir):
