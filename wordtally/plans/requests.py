@@ -89,8 +89,9 @@ def resume_interrupted_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def _ranked_requests(job_runs: DataFrame, corpus_files: DataFrame) -> DataFrame:
     """Accepted requests with the rank of their submission time within their corpus.
 
-    Columns ``(run_id, job, _files, corpus, submitted_at, _rank)``; requests of a
-    corpus submitted at the same instant share a rank.
+    Columns ``(run_id, job, _files, corpus, submitted_at, _rank, _last)``;
+    requests of a corpus submitted at the same instant share a rank, and
+    ``_last`` is the corpus's highest rank.
     """
     checks = request_checks(job_runs, corpus_files).where("accepted")
     accepted = job_runs.join(checks, "run_id", "left_semi").select(
@@ -101,7 +102,8 @@ def _ranked_requests(job_runs: DataFrame, corpus_files: DataFrame) -> DataFrame:
         input_corpus("input_path").alias("corpus"),
     )
     by_time = Window.partitionBy("corpus").orderBy("submitted_at")
-    return accepted.withColumn("_rank", F.dense_rank().over(by_time))
+    ranked = accepted.withColumn("_rank", F.dense_rank().over(by_time))
+    return ranked.withColumn("_last", F.max("_rank").over(Window.partitionBy("corpus")))
 
 
 def _request_intervals(ranked: DataFrame) -> tuple[DataFrame, Column]:
@@ -110,16 +112,16 @@ def _request_intervals(ranked: DataFrame) -> tuple[DataFrame, Column]:
     Interval ``_rank`` holds the times after the previous request time and up to
     its own.  The first interval is open to the past and starts at the day of the
     earliest request of all corpora, the day every earlier time is clamped to.
-    Returns the intervals ``(corpus, _rank, _after, _upto, _day)`` and the first
+    Returns the intervals ``(corpus, _rank, _last, _after, _upto, _day)`` and the first
     day as a scalar-subquery column.
     """
-    times = ranked.select("corpus", "_rank", F.col("submitted_at").alias("_upto")).distinct()
+    times = ranked.select("corpus", "_rank", "_last", F.col("submitted_at").alias("_upto")).distinct()
     prev = Window.partitionBy("corpus").orderBy("_rank")
     first_day = ranked.select(F.min(F.to_date("submitted_at"))).scalar()
     spans = times.withColumn("_after", F.lag("_upto").over(prev))
     start = F.greatest(F.coalesce(F.to_date("_after"), first_day), first_day)
     return spans.select(
-        "corpus", "_rank", "_after", "_upto", F.explode(F.sequence(start, F.to_date("_upto"))).alias("_day")
+        "corpus", "_rank", "_last", "_after", "_upto", F.explode(F.sequence(start, F.to_date("_upto"))).alias("_day")
     ), first_day
 
 
@@ -136,8 +138,8 @@ def request_results(
     interval between consecutive request times that first sees it (an equi-join
     on (corpus, day) plus a filter), words are counted per (corpus, interval),
     the counts are made cumulative over the intervals, and each cumulative row is
-    expanded only over the request ranks it serves.  Histogram requests sum the
-    same word counts by category.  Word-count keys go to file
+    expanded only over the request ranks it serves.  Histogram requests do the
+    same over the interval counts reduced to the four categories.  Word-count keys go to file
     ``hash(word) mod reducers``; categories to file 0 (short, medium) or 1.
     """
     ranked = _ranked_requests(job_runs, corpus_files)
@@ -152,35 +154,42 @@ def request_results(
     bucketed = lines.join(intervals, ["corpus", "_day"], "inner").where(
         (F.col("_seen") <= F.col("_upto")) & (F.col("_after").isNull() | (F.col("_seen") > F.col("_after")))
     )
-    per_interval = tokenize(bucketed.select("corpus", "_rank", "line"), "line", keep=["corpus", "_rank"]).groupBy(
-        "corpus", "_rank", "word"
-    ).agg(F.count(F.lit(1)).alias("_n"))
-    last_rank = ranked.groupBy("corpus").agg(F.max("_rank").alias("_last"))
-    along = Window.partitionBy("corpus", "word").orderBy("_rank")
-    cumulative = (
-        per_interval.withColumn("_cnt", F.sum("_n").over(along.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("_next", F.lead("_rank").over(along))
-        .join(last_rank, "corpus", "inner")
-    )
-    served = cumulative.select(
-        "corpus",
-        "word",
-        "_cnt",
-        F.explode(F.sequence(F.col("_rank"), F.coalesce(F.col("_next") - 1, F.col("_last")))).alias("_rank"),
-    )
-    per_request = served.join(ranked.select("run_id", "job", "_files", "corpus", "_rank"), ["corpus", "_rank"])
-    words = per_request.where(F.col("job") != HISTOGRAM_JOB).select(
+    per_interval = tokenize(
+        bucketed.select("corpus", "_rank", "_last", "line"), "line", keep=["corpus", "_rank", "_last"]
+    ).groupBy("corpus", "_rank", "_last", "word").agg(F.count(F.lit(1)).alias("_n"))
+    requests = ranked.select("run_id", "job", "_files", "corpus", "_rank")
+
+    def per_request(counts: DataFrame, key: str) -> DataFrame:
+        # Cumulative count of each key over the intervals, expanded to every
+        # request rank it serves (up to the key's next interval or the corpus's
+        # last rank), then joined to the requests of that rank.
+        along = Window.partitionBy("corpus", key).orderBy("_rank")
+        cumulative = counts.withColumn(
+            "_cnt", F.sum("_n").over(along.rowsBetween(Window.unboundedPreceding, 0))
+        ).withColumn("_next", F.lead("_rank").over(along))
+        served = cumulative.select(
+            "corpus",
+            key,
+            "_cnt",
+            F.explode(F.sequence(F.col("_rank"), F.coalesce(F.col("_next") - 1, F.col("_last")))).alias("_rank"),
+        )
+        return served.join(requests, ["corpus", "_rank"])
+
+    word_rows = per_request(per_interval, "word").where(F.col("job") != HISTOGRAM_JOB)
+    words = word_rows.select(
         "run_id",
         F.pmod(F.xxhash64(binary_text("word")), F.col("_files")).cast("int").alias("output_file"),
         F.col("word").alias("key"),
         F.col("_cnt").alias("cnt"),
     )
-    hist = (
-        per_request.where(F.col("job") == HISTOGRAM_JOB)
-        .select("run_id", length_category(utf16_length("word")).alias("key"), "_cnt")
-        .groupBy("run_id", "key")
-        .agg(F.sum("_cnt").alias("cnt"))
-        .select("run_id", output_file_of_category("key").cast("int").alias("output_file"), "key", "cnt")
+    # Histogram requests reduce each interval's words to four category keys first.
+    categories = (
+        per_interval.select("corpus", "_rank", "_last", length_category(utf16_length("word")).alias("key"), "_n")
+        .groupBy("corpus", "_rank", "_last", "key")
+        .agg(F.sum("_n").alias("_n"))
+    )
+    hist = per_request(categories, "key").where(F.col("job") == HISTOGRAM_JOB).select(
+        "run_id", output_file_of_category("key").cast("int").alias("output_file"), "key", F.col("_cnt").alias("cnt")
     )
     return words.unionByName(hist)
 
