@@ -69,3 +69,17 @@ def test_line_positions_with_small_chunks(spark, small_dir, con):
     numbered = line_table.numbered_line_records(lines, files, chunk_bits=6).where("line IS NOT NULL")
     assert_same(numbered, con, line_table.READ_CORPUS_LINES_SQL)
     assert_same(reports.line_delivery_report(spark, small_dir, chunk_bits=6), con, reports.LINE_DELIVERY_REPORT_SQL)
+
+
+def test_unreadable_records_report(spark, small_dir, con, tmp_path):
+    lines = spark.read.parquet(f"{small_dir}/file_lines.parquet")
+    files = spark.read.parquet(f"{small_dir}/corpus_files.parquet")
+    _, unreadable = line_table.write_line_table(lines, files, str(tmp_path / "table"))
+    sql = (
+        "WITH recs AS (SELECT DISTINCT file_id, byte_offset, line FROM file_lines), "
+        "kept AS (SELECT f.corpus, r.* FROM recs r LEFT JOIN corpus_files f USING (file_id) "
+        "WHERE NOT coalesce(starts_with(f.file_name, '_') OR starts_with(f.file_name, '.'), false)), "
+        "numbered AS (SELECT *, row_number() OVER (PARTITION BY file_id ORDER BY byte_offset) AS line_no FROM kept) "
+        "SELECT corpus, file_id, line_no, byte_offset, 'unreadable' AS reason FROM numbered WHERE line IS NULL"
+    )
+    assert_same(unreadable, con, sql)

@@ -36,21 +36,25 @@ def numbered_line_records(
 
 
 def write_line_table(file_lines: DataFrame, corpus_files: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
-    """Write the line table and the unreadable-record report under ``path``.
+    """Write the line table and the unreadable-record report under ``path`` in one pass.
 
-    ``path/records`` holds every numbered record once; it is written first so the
-    dedup and numbering run once, then ``path/lines`` (text not null) and
-    ``path/unreadable`` (null text) are split from it.  Returns both as
-    DataFrames read from storage.
+    Every numbered record is written once, partitioned by ``status``: ``ok`` for
+    lines with text (the line table) and ``unreadable`` for records whose text is
+    null (the report).  Returns both, read back with partition pruning:
+    ``(corpus, file_id, line_no, byte_offset, line)`` and
+    ``(corpus, file_id, line_no, byte_offset, reason)``.
     """
     spark = file_lines.sparkSession
-    numbered_line_records(file_lines, corpus_files).write.mode("errorifexists").parquet(f"{path}/records")
-    records = spark.read.parquet(f"{path}/records")
-    records.where(F.col("line").isNotNull()).write.mode("errorifexists").parquet(f"{path}/lines")
-    records.where(F.col("line").isNull()).select(
-        "corpus", "file_id", "line_no", "byte_offset", F.lit("unreadable").alias("reason")
-    ).write.mode("errorifexists").parquet(f"{path}/unreadable")
-    return spark.read.parquet(f"{path}/lines"), spark.read.parquet(f"{path}/unreadable")
+    records = numbered_line_records(file_lines, corpus_files).withColumn(
+        "status", F.when(F.col("line").isNull(), F.lit("unreadable")).otherwise(F.lit("ok"))
+    )
+    records.write.mode("errorifexists").partitionBy("status").parquet(path)
+    stored = spark.read.parquet(path)
+    lines = stored.where(F.col("status") == "ok").select("corpus", "file_id", "line_no", "byte_offset", "line")
+    unreadable = stored.where(F.col("status") == "unreadable").select(
+        "corpus", "file_id", "line_no", "byte_offset", F.col("status").alias("reason")
+    )
+    return lines, unreadable
 
 
 def read_corpus_lines(spark: SparkSession, data_dir: str) -> DataFrame:
