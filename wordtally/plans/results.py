@@ -137,9 +137,9 @@ def updated_corpus_totals(
         .select("corpus", F.col("_b.run_id").alias("run_id"), F.col("_b.submitted_at").alias("_base_at"))
     )
     recs = parsed_records(count_parts, job_runs).where(F.col("reason").isNull())
-    base_counts = recs.join(base.select("run_id"), "run_id", "left_semi").join(
-        base.select("run_id", F.col("corpus").alias("_c")), "run_id", "inner"
-    ).select(F.col("_c").alias("corpus"), F.col("key").alias("word"), "cnt")
+    base_counts = recs.join(base.select("run_id", F.col("corpus").alias("_c")), "run_id", "inner").select(
+        F.col("_c").alias("corpus"), F.col("key").alias("word"), "cnt"
+    )
     text = corpus_text(corpus_files, file_lines, file_contents, file_extra=("arrived_at",))
     fresh = text.join(base.select("corpus", "_base_at"), "corpus", "left").where(
         F.col("_base_at").isNull() | (F.col("arrived_at") > F.col("_base_at"))
