@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from wordtally.operators.counts import length_histogram, word_count
+from wordtally.operators.counts import length_histogram, line_word_counts, merge_counts, source_word_counts, word_count
 from wordtally.sinks.text import read_counts, write_category_files, write_counts, write_routed
 from wordtally.sources.files import read_lines, read_numbered_lines
 
@@ -138,3 +138,21 @@ def test_numbered_lines_follow_file_order(spark, tmp_path):
     big = sorted((r.line_no, r.line) for r in rows if r.file_name == "big.txt")
     assert big == [(i + 1, f"line {i}") for i in range(3000)]
     assert sorted((r.line_no, r.line) for r in rows if r.file_name == "small.txt") == [(1, "x"), (2, "y")]
+
+
+@pytest.mark.parametrize("copies", [1, 5, 17])
+def test_file_copies_multiply_counts(spark, tmp_path, copies):
+    files = {}
+    for i in range(copies):
+        for name, data in CORPUS.items():
+            files[f"{i} {name}"] = data
+    folder = _write_files(str(tmp_path / "in"), files)
+    lines = read_lines(spark, folder)
+    counts = {r.word: r.cnt for r in word_count(lines, "line").collect()}
+    assert counts["the"] == 4 * copies and len(counts) == 8
+    per_file = source_word_counts(lines, "line", by=["source"])
+    per_line = line_word_counts(lines.withColumn("n", F.monotonically_increasing_id()), "line", keys=["n"])
+    assert {r.word: r.cnt for r in merge_counts(per_file).collect()} == counts
+    assert {r.word: r.cnt for r in merge_counts(per_line).collect()} == counts
+    hist = {r.category: r.cnt for r in length_histogram(lines, "line").collect()}
+    assert sum(hist.values()) == sum(counts.values()) == 11 * copies
