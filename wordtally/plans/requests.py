@@ -98,7 +98,8 @@ def _ranked_requests(job_runs: DataFrame, corpus_files: DataFrame) -> DataFrame:
         "run_id",
         "job",
         "submitted_at",
-        F.coalesce("reducers", F.lit(1)).alias("_files"),
+        # Null (or a non-positive count) means the default of one file.
+        F.greatest(F.coalesce("reducers", F.lit(1)), F.lit(1)).alias("_files"),
         input_corpus("input_path").alias("corpus"),
     )
     by_time = Window.partitionBy("corpus").orderBy("submitted_at")
@@ -139,8 +140,9 @@ def request_results(
     on (corpus, day) plus a filter), words are counted per (corpus, interval),
     the counts are made cumulative over the intervals, and each cumulative row is
     expanded only over the request ranks it serves.  Histogram requests do the
-    same over the interval counts reduced to the four categories.  Word-count keys go to file
-    ``hash(word) mod reducers``; categories to file 0 (short, medium) or 1.
+    same over the interval counts reduced to the four categories.  Word-count
+    keys go to file ``hash(word) mod reducers``; categories to file 0 (short,
+    medium) or 1.
     """
     ranked = _ranked_requests(job_runs, corpus_files)
     intervals, first_day = _request_intervals(ranked)
