@@ -32,15 +32,39 @@ def test_no_python_evaluation(spark, small_dir, query):
         assert node not in plan
 
 
-def test_word_count_shuffles_dedup_and_words_only(spark, small_dir):
-    plan = _plan(line_counts.word_count_of_lines(spark, small_dir))
-    assert _exchanges(plan) == 2  # dedup of records, then words
-    assert "PushedFilters: [IsNotNull(line)]" in plan
-    assert "ReadSchema: struct<file_id:bigint,byte_offset:bigint,line:string>" in plan
+def _record_exchanges(plan: str) -> list[str]:
+    """Exchanges directly above the line-record scan (the ones that move text)."""
+    lines = plan.splitlines()
+    found = []
+    for i, text in enumerate(lines):
+        if "Exchange" in text and any("file_lines.parquet" in ln for ln in lines[i + 1 : i + 8]):
+            found.append(text.strip())
+    return found
+
+
+@pytest.mark.parametrize("broadcast", [True, False], ids=["listing-broadcast", "listing-too-big"])
+def test_word_count_moves_records_once(spark, small_dir, broadcast):
+    if not broadcast:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(line_counts.word_count_of_lines(spark, small_dir))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    moves = _record_exchanges(plan)
+    # The records move only by (file_id, chunk); the listing join runs on the chunk table.
+    assert moves and all("hashpartitioning(file_id" in m and "_chunk" in m for m in moves)
+    assert plan.count("Exchange hashpartitioning(word") == 1
+    scans = [ln for ln in plan.splitlines() if "file_lines.parquet" in ln]
+    assert scans and all("IsNotNull(line)" in ln for ln in scans)
+    assert all("ReadSchema: struct<file_id:bigint,byte_offset:bigint,line:string>" in ln for ln in scans)
 
 
 def test_per_line_counts_add_no_shuffle_after_dedup(spark, small_dir):
-    assert _exchanges(_plan(line_counts.word_counts_per_line(spark, small_dir))) == 1
+    plan = _plan(line_counts.word_counts_per_line(spark, small_dir))
+    assert "Exchange hashpartitioning(word" not in plan
+    assert all("_chunk" in m for m in _record_exchanges(plan))
 
 
 def test_histogram_is_partially_aggregated(spark, small_dir):

@@ -7,12 +7,12 @@ the bytes of files stored whole.  These helpers turn them into clean line tables
 Two scale rules shape them:
 
 * Repeated records are exact copies of one (file_id, byte_offset) line, so they
-  are removed with ``distinct()`` over the selected columns.  That plans a hash
-  aggregate with map-side pre-deduplication, spread by the hash of the whole row,
-  so a file holding a third of all lines does not land in one task.
-* The file listing is attached with a join on ``file_id`` *after* the dedup.
-  Adaptive execution broadcasts the listing when its measured size allows, and
-  otherwise splits the hot file's partition in a sort-merge join.
+  are removed with ``distinct()`` over the selected columns.
+* Records are shuffled once, keyed by (file_id, chunk of byte offsets); the
+  dedup runs inside that partitioning, and the file listing is joined to the
+  small table of distinct (file, chunk) pairs rather than to the records, so a
+  large listing never forces a second shuffle of the text and a huge file is
+  spread over its chunks.
 """
 
 from __future__ import annotations
@@ -21,6 +21,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtally.functions.text import decode_utf8, is_bookkeeping_name, line_array
+from wordtally.operators.numbering import with_chunk
+
+# Width of the byte-offset chunks that spread a file's records, as a power of two
+# (64 KiB): a file larger than that is split over several partitions.
+SPREAD_CHUNK_BITS = 16
 
 
 def file_table(corpus_files: DataFrame, *extra: str) -> DataFrame:
@@ -62,18 +67,34 @@ def corpus_lines(
     Files whose name starts with ``_`` or ``.`` are dropped.  ``unlisted="keep"``
     keeps lines of files missing from the listing with a null corpus;
     ``unlisted="drop"`` leaves them out.
+
+    With ``dedup`` the records are shuffled once, by (file, chunk of byte
+    offsets): that partitioning serves the dedup, and the file listing is joined
+    to the small table of distinct (file, chunk) pairs, which is then joined back
+    on the same keys.  The records therefore never move again for the listing,
+    even when it is too large to broadcast, and no key holds more than one chunk
+    of a file, however large the file.
     """
     if unlisted not in ("keep", "drop"):
         raise ValueError("unlisted must be 'keep' or 'drop'")
-    lines = line_records(file_lines, *extra, keep_null=keep_null, dedup=dedup)
     files = file_table(corpus_files, *file_extra)
     if unlisted == "drop":
-        joined = lines.join(files.where(~F.col("bookkeeping")), "file_id", "inner")
+        files = files.where(~F.col("bookkeeping"))
+    how = "inner" if unlisted == "drop" else "left"
+    rows = file_lines.select("file_id", "byte_offset", "line", *extra)
+    if not keep_null:
+        rows = rows.where(F.col("line").isNotNull())
+    if dedup:
+        recs = with_chunk(rows, "byte_offset", chunk_bits=SPREAD_CHUNK_BITS)
+        recs = recs.repartition("file_id", "_chunk").distinct()
+        chunk_files = recs.select("file_id", "_chunk").distinct().join(files, "file_id", how)
+        # Build the hash table from the chunk table, partition by partition; the
+        # records are already partitioned on the join keys and stream through.
+        joined = recs.join(chunk_files.hint("shuffle_hash"), ["file_id", "_chunk"], "inner")
     else:
-        joined = lines.join(files, "file_id", "left").where(
-            ~F.coalesce(F.col("bookkeeping"), F.lit(False))
-        )
-    return joined.select("corpus", "file_id", "byte_offset", "line", *extra, *file_extra)
+        joined = rows.join(files, "file_id", how)
+    kept = joined.where(~F.coalesce(F.col("bookkeeping"), F.lit(False)))
+    return kept.select("corpus", "file_id", "byte_offset", "line", *extra, *file_extra)
 
 
 def content_lines(file_contents: DataFrame, *extra: str) -> DataFrame:
@@ -108,7 +129,9 @@ def corpus_text(
     ``file_extra`` columns come from ``corpus_files``.
     """
     files = file_table(corpus_files, *file_extra).where(~F.col("bookkeeping")).drop("bookkeeping")
-    from_records = line_records(file_lines, *line_extra).join(files, "file_id", "inner").select(
+    from_records = corpus_lines(
+        file_lines, corpus_files, unlisted="drop", extra=line_extra, file_extra=file_extra
+    ).select(
         "corpus",
         "file_id",
         F.col("byte_offset").alias("line_key"),
