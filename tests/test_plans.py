@@ -37,7 +37,11 @@ def _record_exchanges(plan: str) -> list[str]:
     lines = plan.splitlines()
     found = []
     for i, text in enumerate(lines):
-        if "Exchange" in text and any("file_lines.parquet" in ln for ln in lines[i + 1 : i + 8]):
+        if "Exchange" not in text:
+            continue
+        # The first exchange or scan below this one decides what it moves.
+        below = next((ln for ln in lines[i + 1 :] if "Exchange" in ln or "Scan" in ln), "")
+        if "Scan" in below and "file_lines.parquet" in below:
             found.append(text.strip())
     return found
 
