@@ -84,7 +84,14 @@ def test_top_words_limit_before_shuffle(spark, small_dir):
     assert "WindowGroupLimit" in plan
 
 
-def test_distinct_estimates_skip_dedup(spark, small_dir):
-    plan = _plan(stats.approx_distinct_words_per_corpus(spark, small_dir))
-    assert "hll_sketch_agg" in plan.lower() or "HllSketchAgg" in plan
-    assert _exchanges(plan) == 1
+def test_distinct_estimates_move_sketches_not_records(spark, small_dir):
+    for query in (stats.approx_distinct_words_per_corpus, stats.approx_distinct_words_per_file):
+        plan = _plan(query(spark, small_dir))
+        lines = plan.splitlines()
+        moves = [i for i, ln in enumerate(lines) if ln.strip().lstrip(":+- ").startswith("Exchange")
+                 and any(ln2.strip().lstrip(":+- ").startswith("Exchange") is False and "Scan" in ln2 and "file_lines" in ln2
+                         for ln2 in [next((x for x in lines[i + 1:] if "Exchange" in x or "Scan" in x), "")])]
+        assert moves, "the records reach one exchange"
+        for i in moves:
+            assert "partial_hll_sketch_agg" in lines[i + 1]
+        assert "_chunk" not in plan  # no dedup: repeats do not change a distinct count

@@ -10,8 +10,10 @@ from wordtally.operators.counts import (
 )
 from wordtally.operators.estimates import (
     approx_distinct_words,
+    distinct_word_sketches,
     heavy_hitters,
     length_quantiles,
+    merge_sketches,
 )
 from wordtally.operators.numbering import chunk_summaries, later_minimum, number_within, top_per_group, with_chunk
 from wordtally.operators.tokens import classify_length, split_lines, tokenize
@@ -20,6 +22,7 @@ __all__ = [
     "approx_distinct_words",
     "chunk_summaries",
     "classify_length",
+    "distinct_word_sketches",
     "heavy_hitters",
     "length_distribution",
     "length_histogram",
@@ -27,6 +30,7 @@ __all__ = [
     "length_quantiles",
     "line_word_counts",
     "merge_counts",
+    "merge_sketches",
     "number_within",
     "source_word_counts",
     "split_lines",

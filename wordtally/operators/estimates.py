@@ -41,6 +41,26 @@ def approx_distinct_words(
     )
 
 
+def distinct_word_sketches(
+    df: DataFrame, col: str = "line", *, by: Sequence[str], lg_k: int = DEFAULT_LG_K, out: str = "sketch"
+) -> DataFrame:
+    """One HyperLogLog sketch of the distinct tokens per group: ``(*by, out)`` (binary).
+
+    Sketches are built partially in every task and merged per group, so a huge
+    group sends one small sketch per task.  Sketches of the same ``lg_k`` merge
+    without loss (``merge_sketches``), so groups can be rolled up later.
+    """
+    tokens = tokenize(df, col, keep=list(by))
+    return tokens.groupBy(*by).agg(F.hll_sketch_agg("word", lg_k).alias(out))
+
+
+def merge_sketches(sketches: DataFrame, *, by: Sequence[str], sketch: str = "sketch", out: str = "distinct_words_est") -> DataFrame:
+    """Union sketches per group and estimate: ``(*by, out)`` (double)."""
+    return sketches.groupBy(*by).agg(
+        F.hll_sketch_estimate(F.hll_union_agg(sketch)).cast("double").alias(out)
+    )
+
+
 def heavy_hitters(counts: DataFrame, *, share: float = 0.001, key: str = "word") -> DataFrame:
     """Keys whose count is at least ``share`` of the total: ``(key, cnt_est, share_est)``.
 

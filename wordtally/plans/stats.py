@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from wordtally.functions.text import binary_text, utf16_length
 from wordtally.operators.counts import word_count
-from wordtally.operators.estimates import approx_distinct_words, heavy_hitters, length_quantiles
+from wordtally.operators.estimates import distinct_word_sketches, heavy_hitters, length_quantiles, merge_sketches
 from wordtally.operators.numbering import top_per_group
 from wordtally.operators.tokens import tokenize
 from wordtally.plans.inputs import lines_of_corpus, table, text_of_corpus
 from wordtally.plans.line_counts import word_count_of_lines
+from wordtally.sources.corpus import file_table
 
 
 def file_text_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,21 +79,34 @@ def top_words_per_corpus(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
     return ranked.select("corpus", F.col("rank").cast("int").alias("rank"), "word", "cnt")
 
 
-def _raw_tokens_source(spark: SparkSession, data_dir: str, unlisted: str) -> DataFrame:
-    # Repeats and null lines do not change a distinct count, so no dedup shuffle.
-    return lines_of_corpus(spark, data_dir, unlisted=unlisted, dedup=False)
+def _file_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One distinct-word sketch per file of the raw line records, with the file listing.
+
+    Repeats and null lines do not change a distinct count, so the records need
+    no dedup; and only one sketch per file meets the listing, never the records.
+    Columns ``(file_id, sketch, corpus, bookkeeping)``; unlisted files have nulls.
+    """
+    lines = table(spark, data_dir, "file_lines").where(F.col("line").isNotNull()).select("file_id", "line")
+    sketches = distinct_word_sketches(lines, "line", by=["file_id"])
+    return sketches.join(file_table(table(spark, data_dir, "corpus_files")), "file_id", "left")
 
 
 def approx_distinct_words_per_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct words per corpus: ``(corpus, distinct_words_est)``."""
-    lines = _raw_tokens_source(spark, data_dir, "drop").select("corpus", "line")
-    return approx_distinct_words(lines, "line", by=["corpus"])
+    """Estimated distinct words per corpus: ``(corpus, distinct_words_est)``.
+
+    File sketches are merged per corpus; files missing from the listing and
+    bookkeeping files are left out.
+    """
+    files = _file_sketches(spark, data_dir).where(F.col("corpus").isNotNull() & ~F.col("bookkeeping"))
+    return merge_sketches(files, by=["corpus"])
 
 
 def approx_distinct_words_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct words per file: ``(file_id, distinct_words_est)``."""
-    lines = _raw_tokens_source(spark, data_dir, "keep").select("file_id", "line")
-    return approx_distinct_words(lines, "line", by=["file_id"])
+    files = _file_sketches(spark, data_dir).where(~F.coalesce(F.col("bookkeeping"), F.lit(False)))
+    return files.select(
+        "file_id", F.hll_sketch_estimate("sketch").cast("double").alias("distinct_words_est")
+    )
 
 
 def heavy_hitter_words(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:
