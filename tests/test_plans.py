@@ -32,8 +32,8 @@ def test_no_python_evaluation(spark, small_dir, query):
         assert node not in plan
 
 
-def _record_exchanges(plan: str) -> list[str]:
-    """Exchanges directly above the line-record scan (the ones that move text)."""
+def _record_exchange_positions(plan: str) -> list[int]:
+    """Line numbers of the exchanges fed by the line-record scan with no exchange between."""
     lines = plan.splitlines()
     found = []
     for i, text in enumerate(lines):
@@ -42,10 +42,16 @@ def _record_exchanges(plan: str) -> list[str]:
         # The first exchange or scan below this one decides what it moves.
         below = next((ln for ln in lines[i + 1 :] if "Exchange" in ln or "Scan" in ln), "")
         if "Scan" in below and "file_lines.parquet" in below:
-            found.append(text.strip())
+            found.append(i)
     return found
 
 
+def _record_exchanges(plan: str) -> list[str]:
+    """Exchanges directly above the line-record scan (the ones that move text)."""
+    lines = plan.splitlines()
+    return [lines[i].strip() for i in _record_exchange_positions(plan)]
+
+
 @pytest.mark.parametrize("broadcast", [True, False], ids=["listing-broadcast", "listing-too-big"])
 def test_word_count_moves_records_once(spark, small_dir, broadcast):
     if not broadcast:
@@ -88,10 +94,8 @@ def test_distinct_estimates_move_sketches_not_records(spark, small_dir):
     for query in (stats.approx_distinct_words_per_corpus, stats.approx_distinct_words_per_file):
         plan = _plan(query(spark, small_dir))
         lines = plan.splitlines()
-        moves = [i for i, ln in enumerate(lines) if ln.strip().lstrip(":+- ").startswith("Exchange")
-                 and any(ln2.strip().lstrip(":+- ").startswith("Exchange") is False and "Scan" in ln2 and "file_lines" in ln2
-                         for ln2 in [next((x for x in lines[i + 1:] if "Exchange" in x or "Scan" in x), "")])]
-        assert moves, "the records reach one exchange"
-        for i in moves:
-            assert "partial_hll_sketch_agg" in lines[i + 1]
+        positions = _record_exchange_positions(plan)
+        assert positions
+        # Each exchange above the records ships partial sketches, not records.
+        assert all("partial_hll_sketch_agg" in lines[i + 1] for i in positions)
         assert "_chunk" not in plan  # no dedup: repeats do not change a distinct count
