@@ -209,3 +209,20 @@ def test_duplicate_file_groups(spark, small_dir):
     exp = sorted((c, f, len(fs)) for (c, _), fs in groups.items() if len(fs) > 1 for f in fs)
     got = sorted((r.corpus, r.file_id, r.copies) for r in vocabulary.duplicate_file_groups(spark, small_dir).collect())
     assert got == exp and len(exp) > 0
+
+
+def test_run_requests_with_nothing_accepted(spark, small_dir, tmp_path):
+    runs = model_table(spark, small_dir, "job_runs").where("false")
+    out = requests.run_requests(
+        runs,
+        model_table(spark, small_dir, "corpus_files"),
+        model_table(spark, small_dir, "file_lines"),
+        model_table(spark, small_dir, "file_contents"),
+        str(tmp_path / "out"),
+    )
+    assert out.count() == 0
+    assert [f.name for f in out.schema.fields] == ["run_id", "output_file", "key", "cnt"]
+
+
+def model_table(spark, data_dir, name):
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")

@@ -7,6 +7,7 @@ codec), and the attempt's status.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -233,15 +234,18 @@ def run_requests(
     checks.select(
         "run_id", "accepted", "reason", F.when(F.col("accepted"), "SUCCEEDED").otherwise("REFUSED").alias("status")
     ).write.mode("errorifexists").parquet(f"{output_root}/_run_status")
-    rows = spark.read.option("basePath", output_root).text(f"{output_root}/run_id=*")
+    try:
+        rows = (
+            spark.read.schema("value string, run_id bigint, output_file int")
+            .option("basePath", output_root)
+            .text(f"{output_root}/run_id=*")
+        )
+    except AnalysisException:
+        # No request was accepted, so no run folder was written.
+        return spark.createDataFrame([], "run_id bigint, output_file int, key string, cnt bigint")
     rows = rows.join(opts.select("run_id", "_sep"), "run_id", "inner")
     key, cnt, _ = parse_count_record("value", F.col("_sep"))
-    return rows.select(
-        F.col("run_id").cast("bigint").alias("run_id"),
-        F.col("output_file").cast("int").alias("output_file"),
-        key.alias("key"),
-        cnt.alias("cnt"),
-    )
+    return rows.select("run_id", "output_file", key.alias("key"), cnt.alias("cnt"))
 
 
 def run_job_requests(spark: SparkSession, data_dir: str) -> DataFrame:
