@@ -49,7 +49,8 @@ def write_line_table(file_lines: DataFrame, corpus_files: DataFrame, path: str)
         "status", F.when(F.col("line").isNull(), F.lit("unreadable")).otherwise(F.lit("ok"))
     )
     records.write.mode("errorifexists").partitionBy("status").parquet(path)
-    stored = spark.read.parquet(path)
+    # An explicit schema keeps the read working when no record was written.
+    stored = spark.read.schema(records.schema).parquet(path)
     lines = stored.where(F.col("status") == "ok").select("corpus", "file_id", "line_no", "byte_offset", "line")
     unreadable = stored.where(F.col("status") == "unreadable").select(
         "corpus", "file_id", "line_no", "byte_offset", F.col("status").alias("reason")
