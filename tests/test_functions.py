@@ -99,3 +99,31 @@ def test_string_order_is_utf8_bytes(spark):
     keys = ["a", "Z", "\U0001F600", "\uff5e", "a\x01"]
     df = spark.createDataFrame([(k,) for k in keys], "k string")
     assert [r.k for r in df.orderBy("k").collect()] == ["Z", "a", "a\x01", "\uff5e", "\U0001F600"]
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(["a", "b", " ", "\r", "\n", "\r\n", "\x0b", "\x0c", "\x85"]), max_size=12).map("".join), min_size=1, max_size=20))
+def test_line_array_matches_reader_rules(spark, texts):
+    import re
+
+    def reader_lines(text):
+        if not text:
+            return []
+        parts = re.split(r"\r\n|\r|\n", text)
+        return parts[:-1] if parts[-1] == "" else parts
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r.i: r.lines for r in df.select("i", line_array("t").alias("lines")).collect()}
+    for i, t in enumerate(texts):
+        assert got[i] == reader_lines(t), repr(t)
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.text(alphabet=st.sampled_from(["a", "Z", " ", "\t", "\n", "\r", "\x0c", "\x0b", "\xa0", "\u3000", ",", "\U0001F600"]), max_size=15), min_size=1, max_size=20))
+def test_tokens_match_separator_rule(spark, texts):
+    import re
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r.i: r.toks for r in df.select("i", token_array("t").alias("toks")).collect()}
+    for i, t in enumerate(texts):
+        assert got[i] == re.findall(r"[^ \t\n\r\f]+", t), repr(t)
