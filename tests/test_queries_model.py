@@ -226,3 +226,22 @@ def test_run_requests_with_nothing_accepted(spark, small_dir, tmp_path):
 
 def model_table(spark, data_dir, name):
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def test_run_output_check(spark, small_dir):
+    got = {(r.run_id, r.key): (r.stored_cnt, r.fresh_cnt) for r in results.run_output_check(spark, small_dir).collect()}
+    runs = model.load(small_dir, "job_runs")
+    stored = {}
+    for r in results.load_run_results(spark, small_dir).collect():
+        stored[(r.run_id, r.key)] = stored.get((r.run_id, r.key), 0) + r.cnt
+    exp = {}
+    for run in runs[runs.status == "SUCCEEDED"].itertuples():
+        corpus = run.input_path[:-1] if run.input_path.endswith("/") else run.input_path
+        words = model.corpus_word_counts(small_dir, as_of=run.submitted_at).get(corpus, Counter())
+        fresh = Counter(model.category(w) for w in words.elements()) if run.job == "length_histogram" else words
+        keys = {k for (rid, k) in stored if rid == run.run_id} | set(fresh)
+        for k in keys:
+            a, b = stored.get((run.run_id, k)), fresh.get(k)
+            if a != b:
+                exp[(run.run_id, k)] = (a, b)
+    assert got == exp

@@ -87,15 +87,14 @@ def resume_interrupted_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _ranked_requests(job_runs: DataFrame, corpus_files: DataFrame) -> DataFrame:
-    """Accepted requests with the rank of their submission time within their corpus.
+def _ranked_requests(runs: DataFrame) -> DataFrame:
+    """Requests with the rank of their submission time within their corpus.
 
     Columns ``(run_id, job, _files, corpus, submitted_at, _rank, _last)``;
     requests of a corpus submitted at the same instant share a rank, and
     ``_last`` is the corpus's highest rank.
     """
-    checks = request_checks(job_runs, corpus_files).where("accepted")
-    accepted = job_runs.join(checks, "run_id", "left_semi").select(
+    accepted = runs.select(
         "run_id",
         "job",
         "submitted_at",
@@ -130,9 +129,19 @@ def _request_intervals(ranked: DataFrame) -> tuple[DataFrame, Column]:
 def request_results(
     job_runs: DataFrame, corpus_files: DataFrame, file_lines: DataFrame, file_contents: DataFrame
 ) -> DataFrame:
-    """Result records of every accepted request: ``(run_id, output_file, key, cnt)``.
+    """Result records of every accepted request: ``(run_id, output_file, key, cnt)``."""
+    checks = request_checks(job_runs, corpus_files).where("accepted")
+    accepted = job_runs.join(checks, "run_id", "left_semi")
+    return snapshot_results(accepted, corpus_files, file_lines, file_contents)
+
+
+def snapshot_results(
+    runs: DataFrame, corpus_files: DataFrame, file_lines: DataFrame, file_contents: DataFrame
+) -> DataFrame:
+    """Result records of the given requests over their corpus snapshots: ``(run_id, output_file, key, cnt)``.
 
-    A request reads its corpus as it stood at submission: files that had arrived
+    ``runs`` has the ``job_runs`` columns.  A request reads its corpus as it stood
+    at submission: files that had arrived
     and line records delivered by then, so a line counts for every request of its
     corpus submitted at or after ``max(arrived_at, ingested_at)``.
 
@@ -145,7 +154,7 @@ def request_results(
     keys go to file ``hash(word) mod reducers``; categories to file 0 (short,
     medium) or 1.
     """
-    ranked = _ranked_requests(job_runs, corpus_files)
+    ranked = _ranked_requests(runs)
     intervals, first_day = _request_intervals(ranked)
     text = corpus_text(
         corpus_files, file_lines, file_contents, line_extra=("ingested_at",), file_extra=("arrived_at",)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wordtally.functions.text import length_category, utf16_length
 from wordtally.operators.counts import merge_counts, word_count
 from wordtally.plans.inputs import table
-from wordtally.plans.requests import WORD_COUNT_JOBS, input_corpus
+from wordtally.plans.requests import WORD_COUNT_JOBS, input_corpus, snapshot_results
 from wordtally.session import is_complete, new_output_dir
 from wordtally.sinks.text import parse_count_record
 from wordtally.sources.corpus import corpus_text
@@ -219,3 +219,42 @@ SELECT coalesce(o.prev_run_id, n.prev_run_id) AS prev_run_id, coalesce(o.run_id,
 FROM o FULL OUTER JOIN n ON o.prev_run_id = n.prev_run_id AND o.run_id = n.run_id AND o.key = n.key
 WHERE o.cnt IS DISTINCT FROM n.cnt
 """
+
+
+def stored_result_differences(
+    count_parts: DataFrame,
+    job_runs: DataFrame,
+    corpus_files: DataFrame,
+    file_lines: DataFrame,
+    file_contents: DataFrame,
+) -> DataFrame:
+    """Keys whose stored count differs from a fresh count of the run's corpus snapshot.
+
+    For every successful run, the stored result (valid records summed per key) is
+    compared with the result the run would give today over its corpus as it
+    stood at submission (files arrived and records delivered by then).  Columns
+    ``(run_id, key, stored_cnt, fresh_cnt)``; a side is null when the key is
+    missing from it.  Both sides are keyed by (run, key) and meet in one join.
+    """
+    done = job_runs.where(F.col("status") == "SUCCEEDED")
+    stored = _run_counts(parsed_records(count_parts, job_runs).where(F.col("reason").isNull())).withColumnRenamed(
+        "cnt", "stored_cnt"
+    )
+    fresh = snapshot_results(done, corpus_files, file_lines, file_contents).select(
+        "run_id", "key", F.col("cnt").alias("fresh_cnt")
+    )
+    both = stored.join(fresh, ["run_id", "key"], "full_outer")
+    return both.where(~F.col("stored_cnt").eqNullSafe(F.col("fresh_cnt"))).select(
+        "run_id", "key", "stored_cnt", "fresh_cnt"
+    )
+
+
+def run_output_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored results that no longer match a fresh count: ``(run_id, key, stored_cnt, fresh_cnt)``."""
+    return stored_result_differences(
+        table(spark, data_dir, "count_parts"),
+        table(spark, data_dir, "job_runs"),
+        table(spark, data_dir, "corpus_files"),
+        table(spark, data_dir, "file_lines"),
+        table(spark, data_dir, "file_contents"),
+    )
