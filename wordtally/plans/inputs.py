@@ -9,6 +9,7 @@ from wordtally.sources.tables import read_table
 
 
 def table(spark: SparkSession, data_dir: str, name: str, **options) -> DataFrame:
+    """Table ``name`` of the folder (see ``read_table``)."""
     return read_table(spark, data_dir, name, **options)
 
 
@@ -28,4 +29,5 @@ def text_of_corpus(spark: SparkSession, data_dir: str, **options) -> DataFrame:
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text table's key and text column: ``(doc_id, text)``."""
     return table(spark, data_dir, "documents").select("doc_id", "text")

@@ -83,8 +83,7 @@ def tokenize_corpus_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classify_corpus_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Token occurrences with length and category:
-    ``(file_id, byte_offset, token_no, word, word_len, category)``."""
+    """Token occurrences with length and category: ``(file_id, byte_offset, token_no, word, word_len, category)``."""
     return classify_length(tokenize_corpus_lines(spark, data_dir), "word")
 
 
