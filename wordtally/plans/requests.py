@@ -226,14 +226,18 @@ def run_requests(
     opts = job_runs.select(
         "run_id", F.coalesce("separator", F.lit("\t")).alias("_sep"), F.col("compression").alias("_codec")
     )
-    # Materialise the results once in the shared checkpoint folder; each codec's
-    # write then reads that copy instead of recounting.
-    placed = results.join(opts, "run_id", "inner").checkpoint(eager=True)
+    # Place each (run, file) group in one task, sort it by key bytes, and
+    # materialise that once in the shared checkpoint folder; each codec's write
+    # then filters the copy, which keeps its partitioning and order, so no write
+    # shuffles or sorts again.
+    placed = (
+        results.join(opts, "run_id", "inner")
+        .repartition("run_id", "output_file")
+        .sortWithinPartitions("run_id", "output_file", binary_text("key"))
+        .checkpoint(eager=True)
+    )
     for n, codec in enumerate((None, *CODECS)):
         part = placed.where(F.col("_codec").isNull() if codec is None else F.col("_codec") == codec)
-        part = part.repartition("run_id", "output_file").sortWithinPartitions(
-            "run_id", "output_file", binary_text("key")
-        )
         writer = part.select("run_id", "output_file", format_counts("key", "cnt", F.col("_sep")).alias("value")).write
         if codec is not None:
             writer = writer.option("compression", codec)
