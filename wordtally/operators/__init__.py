@@ -1,6 +1,7 @@
 """DataFrame-to-DataFrame operators for tokens, counts, numbering and estimates."""
 
 from wordtally.operators.counts import (
+    checked_sum,
     length_distribution,
     length_histogram,
     line_word_counts,
@@ -20,6 +21,7 @@ from wordtally.operators.tokens import classify_length, split_lines, tokenize
 
 __all__ = [
     "approx_distinct_words",
+    "checked_sum",
     "chunk_summaries",
     "classify_length",
     "distinct_word_sketches",

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtally.functions.text import length_category, token_array, utf16_length
@@ -88,17 +88,29 @@ def line_word_counts(df: DataFrame, col: str = "line", *, keys: Sequence[str]) -
     return ends.select(*keys, F.inline(runs))
 
 
+def checked_sum(c: str) -> Column:
+    """Sum of a 64-bit column that raises on overflow whatever the session's ANSI setting.
+
+    ``try_sum`` yields null when the total does not fit in 64 bits; a null total
+    over non-null inputs is then turned into an error instead of a wrapped value.
+    """
+    total = F.try_sum(c)
+    return F.when(total.isNull() & (F.count(c) > 0), F.raise_error(F.lit("count total exceeds 64 bits"))).otherwise(
+        total
+    )
+
+
 def merge_counts(
     *dfs: DataFrame, key: str = "word", cnt: str = "cnt", by: Sequence[str] = ()
 ) -> DataFrame:
     """Sum partial count tables by key: ``(*by, key, cnt)``.
 
     Merging is order-free, so any grouping of the inputs gives the same totals.
-    Sums are 64-bit; an overflow raises under ANSI mode instead of wrapping.
+    Sums are 64-bit; an overflow raises an error instead of wrapping.
     """
     if not dfs:
         raise ValueError("merge_counts needs at least one input")
     union = dfs[0].select(*by, key, F.col(cnt).cast("bigint").alias(cnt))
     for other in dfs[1:]:
         union = union.unionByName(other.select(*by, key, F.col(cnt).cast("bigint").alias(cnt)))
-    return union.groupBy(*by, key).agg(F.sum(cnt).alias(cnt))
+    return union.groupBy(*by, key).agg(checked_sum(cnt).cast("bigint").alias(cnt))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordtally.functions.text import length_category, utf16_length
-from wordtally.operators.counts import merge_counts, word_count
+from wordtally.operators.counts import checked_sum, merge_counts, word_count
 from wordtally.plans.inputs import table
 from wordtally.plans.requests import WORD_COUNT_JOBS, input_corpus, snapshot_results
 from wordtally.session import is_complete, new_output_dir
@@ -76,12 +76,12 @@ def histogram_from_run_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         recs.select("run_id", length_category(utf16_length("key")).alias("category"), "cnt")
         .groupBy("run_id", "category")
-        .agg(F.sum("cnt").alias("cnt"), F.count(F.lit(1)).alias("words"))
+        .agg(checked_sum("cnt").cast("bigint").alias("cnt"), F.count(F.lit(1)).alias("words"))
     )
 
 
 def _run_counts(recs: DataFrame) -> DataFrame:
-    return recs.groupBy("run_id", "key").agg(F.sum("cnt").alias("cnt"))
+    return recs.groupBy("run_id", "key").agg(checked_sum("cnt").cast("bigint").alias("cnt"))
 
 
 def _word_runs(job_runs: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wordtally.operators.counts import checked_sum
+
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``<data_dir>/<name>.parquet`` (a file or a folder of files) as a stream.
@@ -35,7 +37,7 @@ def write_batch_counts(batch: DataFrame, batch_id: int, path: str) -> None:
 def read_counts_log(spark: SparkSession, path: str, keys: Sequence[str], cnt: str = "cnt") -> DataFrame:
     """Current totals of a count log: the sum of every batch's partial counts per key."""
     log = spark.read.parquet(path)
-    return log.groupBy(*keys).agg(F.sum(cnt).cast("bigint").alias(cnt))
+    return log.groupBy(*keys).agg(checked_sum(cnt).cast("bigint").alias(cnt))
 
 
 def compact_counts(spark: SparkSession, path: str, keys: Sequence[str], out: str, cnt: str = "cnt") -> DataFrame:
