@@ -50,17 +50,18 @@ def fingerprint(text: bytes, shingle: int = SHINGLE_WORDS) -> int:
 
 
 def with_fingerprint(docs: DataFrame, shingle: int = SHINGLE_WORDS) -> DataFrame:
-    """``(doc_id, fingerprint)`` of the whole texts; a null text has fingerprint 0."""
+    """``docs`` with ``fingerprint`` in place of ``text``; a null text has fingerprint 0."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints = [fingerprint(text.as_py() or b"", shingle) for text in batch.column(1)]
-            columns = [batch.column(0), pa.array(prints, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "fingerprint"])
+            prints = [fingerprint(text.as_py() or b"", shingle) for text in batch.column(0)]
+            columns = [pa.array(prints, pa.int64()), *batch.columns[1:]]
+            yield pa.RecordBatch.from_arrays(columns, names=["fingerprint", *batch.schema.names[1:]])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    rows = docs.select("doc_id", F.col("text").cast("binary"))
-    return rows.mapInArrow(hashed, f"doc_id {kind}, fingerprint bigint")
+    others = docs.drop("text", "fingerprint")
+    schema = others.select(F.lit(0).cast("bigint").alias("fingerprint"), "*").schema
+    rows = docs.select(F.col("text").cast("binary").alias("text"), *others.columns)
+    return rows.mapInArrow(hashed, schema)
 
 
 def _ring(segments: int) -> list[int]:
@@ -104,24 +105,44 @@ def close_pairs(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
     return left.join(right, same & within).select("a", "b")
 
 
+def grouped(rows: DataFrame, distance: int) -> DataFrame:
+    """``rows`` with ``component``, the same for all fingerprints linked to each other.
+
+    Equal fingerprints are one node of the link graph, so copies never form pairs.
+    """
+    prints = rows.select("fingerprint").distinct()
+    joined = connected_components(close_pairs(prints, distance)).withColumnRenamed("node", "fingerprint")
+    return rows.join(joined, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+
+
 def near_duplicates(docs: DataFrame, *, shingle: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
     """``(doc_id, fingerprint, component_id)`` of every row of ``docs``.
 
     Documents whose fingerprints differ in at most ``distance`` bits are linked;
-    ``component_id`` is the least ``doc_id`` reachable over links.  Equal fingerprints
-    are one node of the link graph, so copies never form pairs.  Texts without words
+    ``component_id`` is the least ``doc_id`` reachable over links.  Texts without words
     all have fingerprint 0 and belong together.  Null ids are ignored for the minimum.
     """
-    rows = keep(with_fingerprint(docs, shingle), "fingerprints")
-    prints = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    joined = connected_components(close_pairs(prints.select("fingerprint"), distance))
-    nodes = prints.join(joined, prints["fingerprint"] == joined["node"], "left")
-    nodes = nodes.withColumn("component", F.coalesce("component", "fingerprint"))
-    least = nodes.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    of_print = nodes.select("fingerprint", "component").join(least, "component").drop("component")
+    rows = keep(with_fingerprint(docs.select("doc_id", "text"), shingle), "fingerprints")
+    prints = grouped(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), distance)
+    least = prints.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    of_print = prints.join(least, "component").select("fingerprint", "component_id")
     return rows.join(of_print, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def one_per_group(docs: DataFrame, *, shingle: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
+    """``docs`` with one row of each near-duplicate group: that with the least ``doc_id``.
+
+    Of repeated rows one stays, and so does one of all texts without words.
+    """
+    keys = {"_row": F.xxhash64("doc_id", "text"), "_text": F.hash("text")}
+    keyed = docs.withColumns(keys)
+    rows = keep(with_fingerprint(keyed.select("doc_id", "text", *keys), shingle), "fingerprints")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row", "_text")
+    first = rows.groupBy("fingerprint").agg(F.min(order).alias("first"))
+    chosen = grouped(first, distance).groupBy("component").agg(F.min("first").alias("first")).select("first._row", "first._text")
+    return keyed.join(chosen, list(keys), "left_semi").dropDuplicates(list(keys)).drop(*keys)
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate group of every document: ``(doc_id, fingerprint, component_id)``.
 

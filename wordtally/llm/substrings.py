@@ -265,6 +265,28 @@ def without_repeats(docs: DataFrame, window: int = WINDOW_BYTES, **options) -> D
     return rows.mapInArrow(cut, schema)
 
 
+def with_text_left(docs: DataFrame, **options) -> DataFrame:
+    """``docs`` with repeated strings cut out of ``text``, and ``n_chars`` to match.
+
+    Characters of which only a part is left go too.  Texts without a repeat, null ones
+    too, stay as they are.
+    """
+    whole = F.struct(*docs.columns).alias("doc")
+    found = without_repeats(docs.select(whole, "doc_id", "text"), **options).select("doc", "text", "kept", "removed")
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            doc, text, kept, removed = batch.columns
+            left = [
+                t.as_py() if not len(r) else k.as_py().decode("utf-8", "ignore") for t, k, r in zip(text, kept, removed)
+            ]
+            yield pa.RecordBatch.from_arrays([doc, pa.array(left, pa.string())], names=["doc", "left"])
+
+    left = found.mapInArrow(decode, found.select("doc", F.col("text").alias("left")).schema)
+    new = {"text": F.col("left")} | ({"n_chars": F.length("left").cast("bigint")} if "n_chars" in docs.columns else {})
+    return left.select(*[new.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
+
+
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without strings of 400 bytes that repeat.
 
