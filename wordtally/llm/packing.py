@@ -10,6 +10,8 @@ tightest open sequences.  The result is the same as placing the pieces one by on
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +26,8 @@ SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 # Words whose ids a worker remembers; the memory is emptied when it is full.
 REMEMBERED_WORDS = 700_000
+# Words of Latin letters, with a punctuation mark or without.
+PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]?)")
 
 
 class OpenSequences:
@@ -163,11 +167,11 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_
     width = 4 * capacity
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = word_ids(tokenizer_file)
+        known = WordIds(tokenizer_file)
         for batch in batches:
             rows: dict[str, list] = {name: [] for name in ("doc_id", "piece", "start", "length", "ids")}
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = known(text.as_py() or b"") + end
+                ids = known.of_text(text.as_py() or b"") + end
                 for piece, at in enumerate(range(0, len(ids), width)):
                     part = ids[at : at + width]
                     for name, value in zip(rows, (doc_id, piece, at // 4, len(part) // 4, part)):
@@ -181,27 +185,53 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_
     return docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(encode, schema)
 
 
-class word_ids:
-    """Token ids of a text as bytes, remembering those of its words."""
+def byte_characters() -> dict[int, int]:
+    """The character that stands for each byte in a byte-level vocabulary.
+
+    Printable Latin-1 characters stand for themselves, the other bytes for the
+    characters from U+0100 on.
+    """
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    return {b: b for b in printable} | {b: 0x100 + i for i, b in enumerate(others)}
+
+
+class WordIds(dict):
+    """Token ids, as bytes, of the words asked for so far.
+
+    Words of Latin letters with at most one mark behind them go to the vocabulary's merges
+    directly, lower-cased and in two parts, as the tokenizer itself would split them; all
+    others take the tokenizer's whole way.
+    """
 
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.known: dict[bytes, bytes] = {}
-
-    def learn(self, words: list[bytes]) -> None:
-        if len(self.known) + len(words) > REMEMBERED_WORDS:
-            self.known.clear()
-        found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(words, found))
-
-    def __call__(self, text: bytes) -> bytes:
-        words = text.split()
-        if missing := set(words).difference(self.known):
-            self.learn(list(missing) if len(self.known) + len(missing) <= REMEMBERED_WORDS else list(set(words)))
-        return b"".join(map(self.known.__getitem__, words))
+        self.characters = byte_characters()
+
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        text = word.decode("utf-8", "replace")
+        if not (plain := PLAIN_WORD.fullmatch(text)):
+            ids = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        elif plain[2]:
+            ids = self[plain[1].encode()] + self.merged(plain[2])
+        elif (lower := text.lower()) != text:
+            ids = self[lower.encode()]
+        else:
+            ids = self.merged(text)
+        self[word] = ids
+        return ids
+
+    def merged(self, part: str) -> bytes:
+        symbols = part if part.isascii() else part.encode().decode("latin-1").translate(self.characters)
+        return array("I", [token.id for token in self.tokenizer.model.tokenize(symbols)]).tobytes()
+
+    def of_text(self, text: bytes) -> bytes:
+        return b"".join(map(self.__getitem__, text.split()))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
