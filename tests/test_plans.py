@@ -66,9 +66,11 @@ def test_word_count_moves_records_once(spark, small_dir, broadcast):
     # The records move only by (file_id, chunk); the listing join runs on the chunk table.
     assert moves and all("hashpartitioning(file_id" in m and "_chunk" in m for m in moves)
     assert plan.count("Exchange hashpartitioning(word") == 1
+    # One scan reads the text; the other one only the places of the records.
     scans = [ln for ln in plan.splitlines() if "file_lines.parquet" in ln]
-    assert scans and all("IsNotNull(line)" in ln for ln in scans)
-    assert all("ReadSchema: struct<file_id:bigint,byte_offset:bigint,line:string>" in ln for ln in scans)
+    texts = [ln for ln in scans if "line:string" in ln]
+    assert len(texts) == 1 and "IsNotNull(line)" in texts[0]
+    assert all("ReadSchema: struct<file_id:bigint,byte_offset:bigint>" in ln for ln in scans if ln not in texts)
 
 
 def test_per_line_counts_add_no_shuffle_after_dedup(spark, small_dir):
@@ -80,9 +82,8 @@ def test_per_line_counts_add_no_shuffle_after_dedup(spark, small_dir):
 def test_histogram_is_partially_aggregated(spark, small_dir):
     plan = _plan(documents.documents_length_histogram(spark, small_dir))
     assert "partial_count" in plan
-    # One exchange for the four category keys (plus, for a table read as a single
-    # split, the spread of the documents by their key).
-    assert plan.count("Exchange hashpartitioning(category") == 1
+    # One exchange, for the four category keys.
+    assert plan.count("Exchange") == plan.count("Exchange hashpartitioning(category") == 1
 
 
 def test_top_words_limit_before_shuffle(spark, small_dir):

@@ -27,6 +27,8 @@ def numbered_line_records(
     file alone, where one huge file would fill a task.
     """
     recs = with_chunk(file_lines.select("file_id", "byte_offset", "line"), "byte_offset", chunk_bits=chunk_bits)
+    # Both branches below then have the same filter and share one shuffle.
+    recs = recs.where(F.col("file_id").isNotNull() & F.col("_chunk").isNotNull())
     recs = recs.repartition("file_id", "_chunk").distinct()
     summaries = chunk_summaries(recs, "file_id").join(file_table(corpus_files), "file_id", "left")
     numbered = number_within(recs, "file_id", "byte_offset", out="line_no", chunk="_chunk", summaries=summaries)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wordtally.functions.text import binary_text, utf16_length
+from wordtally.functions.text import binary_text, is_bookkeeping_name, token_array, utf16_length
+from wordtally.functions.time import utc_day
 from wordtally.operators.counts import word_count
 from wordtally.operators.estimates import distinct_word_sketches, heavy_hitters, length_quantiles, merge_sketches
 from wordtally.operators.numbering import top_per_group
@@ -63,6 +64,35 @@ def corpus_text_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def corpus_growth_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files, lines and tokens per corpus and UTC day of file arrival.
+
+    ``(corpus, arrival_day, files, lines, tokens)``, to plan reruns of the corpus jobs.
+    """
+    keys = ["corpus", "arrival_day"]
+    listing = table(spark, data_dir, "corpus_files").where(~is_bookkeeping_name("file_name"))
+    files = listing.select("corpus", utc_day("arrived_at").alias("arrival_day"), F.lit(1).alias("files"), F.lit(0).alias("lines"), F.lit(0).alias("tokens"))
+    text = text_of_corpus(spark, data_dir, file_extra=("arrived_at",))
+    lines = text.select("corpus", utc_day("arrived_at").alias("arrival_day"), F.lit(0).alias("files"), F.lit(1).alias("lines"), F.size(token_array("line")).alias("tokens"))
+    return files.union(lines).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in ("files", "lines", "tokens")])
+
+
+def corpus_word_count_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each word comes from: ``(word, corpus, cnt, corpora, total_cnt)``.
+
+    ``corpora`` and ``total_cnt`` are the word's over all corpora.
+    """
+    counts = corpus_word_counts(spark, data_dir)
+    word = Window.partitionBy("word")  # one row per corpus
+    return counts.select(
+        "word",
+        "corpus",
+        "cnt",
+        F.count(F.lit(1)).over(word).alias("corpora"),
+        F.sum("cnt").over(word).alias("total_cnt"),
+    )
+
+
 def corpus_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts per corpus over both storage forms: ``(corpus, word, cnt)``."""
     return word_count(text_of_corpus(spark, data_dir).select("corpus", "line"), "line", by=["corpus"])

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordtally.functions.text import token_array
+from wordtally.functions.time import utc_day
 from wordtally.plans.inputs import lines_of_corpus, table
-from wordtally.sources.corpus import file_table, line_records
+from wordtally.sources.corpus import file_table
 
 
 def word_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +40,7 @@ def vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     one row per day, so it stays small whatever the corpus size.
     """
     first = word_first_seen(spark, data_dir)
-    per_day = first.groupBy(F.to_date(F.window("first_seen", "1 day").start).alias("day")).agg(
+    per_day = first.groupBy(utc_day("first_seen").alias("day")).agg(
         F.count(F.lit(1)).alias("new_words")
     )
     running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
@@ -57,19 +58,23 @@ def duplicate_file_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     very many copies never gathers in one window.
     """
     files = file_table(table(spark, data_dir, "corpus_files")).where(~F.col("bookkeeping")).drop("bookkeeping")
-    recs = line_records(table(spark, data_dir, "file_lines"), keep_null=True)
-    rec_hash = F.xxhash64("byte_offset", "line")
-    rec_hash2 = F.xxhash64(F.lit("second"), "line", "byte_offset")
-    line_prints = recs.groupBy("file_id").agg(
+    # Texts are hashed in the scan; only the hashes are deduplicated and shuffled.
+    recs = table(spark, data_dir, "file_lines").select(
+        "file_id",
+        "byte_offset",
+        F.xxhash64("byte_offset", "line").alias("_hash"),
+        F.xxhash64(F.lit("second"), "line", "byte_offset").alias("_hash2"),
+    )
+    line_prints = recs.distinct().groupBy("file_id").agg(
         F.concat_ws(
             ":",
             F.lit("lines"),
             F.count(F.lit(1)).cast("string"),
-            F.bit_xor(rec_hash).cast("string"),
-            F.bit_xor(rec_hash2).cast("string"),
+            F.bit_xor("_hash").cast("string"),
+            F.bit_xor("_hash2").cast("string"),
         ).alias("fingerprint")
     )
-    byte_prints = table(spark, data_dir, "file_contents", spread=False).where(F.col("content").isNotNull()).select(
+    byte_prints = table(spark, data_dir, "file_contents").where(F.col("content").isNotNull()).select(
         "file_id", F.concat(F.lit("bytes:"), F.sha2("content", 256)).alias("fingerprint")
     )
     prints = line_prints.unionByName(byte_prints).join(files, "file_id", "inner")

@@ -87,7 +87,9 @@ def corpus_lines(
     if dedup:
         recs = with_chunk(rows, "byte_offset", chunk_bits=SPREAD_CHUNK_BITS)
         recs = recs.repartition("file_id", "_chunk").distinct()
-        chunk_files = recs.select("file_id", "_chunk").distinct().join(files, "file_id", how)
+        # The chunk table is scanned without the text and reduced before its shuffle.
+        places = with_chunk(file_lines.select("file_id", "byte_offset"), "byte_offset", chunk_bits=SPREAD_CHUNK_BITS)
+        chunk_files = places.select("file_id", "_chunk").distinct().join(files, "file_id", how)
         # Build the hash table from the chunk table, partition by partition; the
         # records are already partitioned on the join keys and stream through.
         joined = recs.join(chunk_files.hint("shuffle_hash"), ["file_id", "_chunk"], "inner")

@@ -5,35 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def spread_input(df: DataFrame, key: str | None = None) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, *, partitions: int | None = None, key: str | None = None
+) -> DataFrame:
+    """Read table ``name`` stored as ``<data_dir>/<name>.parquet``, as scanned.
 
-    A small table stored as one Parquet row group is read by a single task; every
-    per-row step (tokenizing, decoding) would then run on one core.  Rows are
-    hash-partitioned by ``key`` (a unique key spreads evenly and is deterministic
-    on retry without the local sort a round-robin needs), or round-robin without
-    one.  Large inputs already scan into many partitions and are returned
-    untouched, so this never adds a shuffle where the data is big.
+    A caller that knows a table to be stored in too few splits for its work can ask for
+    a number of ``partitions``, dealt by ``key`` if given.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, key) if key else df.repartition(target)
-
-
-# Tables whose rows carry whole texts that are tokenized or decoded right after the
-# scan, with their unique key; these are spread over the cluster when they scan
-# into too few partitions.
-TEXT_TABLES = {"documents": "doc_id", "file_contents": "file_id"}
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool | None = None) -> DataFrame:
-    """Read table ``name`` stored as ``<data_dir>/<name>.parquet``.
-
-    ``spread`` defaults to true for the whole-text tables and false for the rest,
-    whose first step is a shuffle (dedup or join) that spreads the rows anyway.
-    """
-    if spread is None:
-        spread = name in TEXT_TABLES
     df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-    return spread_input(df, TEXT_TABLES.get(name)) if spread else df
+    if partitions is None:
+        return df
+    return df.repartition(partitions, key) if key else df.repartition(partitions)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtally.functions.text import length_category, utf16_length
+from wordtally.operators.counts import checked_sum
 from wordtally.operators.tokens import tokenize
 from wordtally.plans.inputs import table
 from wordtally.plans.requests import WORD_COUNT_JOBS, input_corpus
@@ -167,7 +168,7 @@ def result_merge_stream_job(
     parsed = recs.select("run_id", "part_no", "line_no", "record", key.alias("key"), cnt.alias("cnt"), reason.alias("reason"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        valid = batch.where(F.col("reason").isNull()).groupBy("key").agg(F.sum("cnt").alias("cnt"))
+        valid = batch.where(F.col("reason").isNull()).groupBy("key").agg(checked_sum("cnt").alias("cnt"))
         write_batch_counts(valid, batch_id, log_path)
         bad = batch.where(F.col("reason").isNotNull()).select("run_id", "part_no", "line_no", "record", "reason")
         write_batch_counts(bad, batch_id, quarantine_path)
