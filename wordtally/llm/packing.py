@@ -25,7 +25,7 @@ from wordtally.llm.tables import keep, read, unused_name
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 # Words whose ids a worker remembers; the memory is emptied when it is full.
-REMEMBERED_WORDS = 700_000
+REMEMBERED_WORDS = 350_000
 # Words of Latin letters, with a punctuation mark or without.
 PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]?)")
 

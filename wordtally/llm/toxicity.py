@@ -105,7 +105,7 @@ def toxic_stems(texts: DataFrame) -> tuple[str, ...]:
     counts = texts.select("text", F.col("toxic").cast("int")).mapInArrow(count, "stem string, toxic bigint, n bigint")
     bad = F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0))
     marked = counts.groupBy("stem").agg(bad.alias("bad"), F.sum("n").alias("all"))
-    marked = marked.where((F.col("bad") >= MIN_TOXIC_TEXTS) & (F.col("bad") >= MIN_PRECISION * F.col("all")))
+    marked = keep(marked.where((F.col("bad") >= MIN_TOXIC_TEXTS) & (F.col("bad") >= MIN_PRECISION * F.col("all"))), "stems")
     shorter = marked.select(F.col("stem").alias("start"))
     for n in STEM_LENGTHS:
         start = F.left("stem", F.lit(n))
