@@ -8,7 +8,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("corpus_files", "file_lines", "file_contents", "job_runs", "count_parts", "documents")
+TABLES = ("corpus_files", "file_lines", "held_lines", "file_contents", "job_runs", "count_parts", "documents")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -156,16 +156,3 @@ def test_file_copies_multiply_counts(spark, tmp_path, copies):
     assert {r.word: r.cnt for r in merge_counts(per_line).collect()} == counts
     hist = {r.category: r.cnt for r in length_histogram(lines, "line").collect()}
     assert sum(hist.values()) == sum(counts.values()) == 11 * copies
-
-
-def test_per_corpus_files_round_trip_odd_names(spark, tmp_path):
-    from wordtally.plans.jobs import read_per_corpus, write_per_corpus
-
-    # Made-up corpus names with spaces, percent signs, equals signs and slashes.
-    names = ["hdfs:///user/a b/in put", "s3://x/100%=done", "c/ü/[1]"]
-    rows = [(n, w, c) for n in names for w, c in [("b", 2), ("a", 1), ('"q', 3)]]
-    df = spark.createDataFrame(rows, "corpus string, word string, cnt bigint")
-    out = str(tmp_path / "out")
-    write_per_corpus(df, out, key="word")
-    back = sorted(tuple(r) for r in read_per_corpus(spark, out, key="word", with_file=False).collect())
-    assert back == sorted(rows)

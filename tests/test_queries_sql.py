@@ -26,6 +26,7 @@ CASES = [
     (documents.documents_source_word_counts, documents.DOCUMENTS_SOURCE_WORD_COUNTS_SQL),
     (reports.line_delivery_report, reports.LINE_DELIVERY_REPORT_SQL),
     (reports.input_file_check, reports.INPUT_FILE_CHECK_SQL),
+    (reports.skipped_files_per_corpus, reports.SKIPPED_FILES_PER_CORPUS_SQL),
     (line_table.read_corpus_lines, line_table.READ_CORPUS_LINES_SQL),
     (stats.file_text_stats, stats.FILE_TEXT_STATS_SQL),
     (stats.heavy_hitter_words, stats.HEAVY_HITTER_WORDS_SQL),
@@ -43,6 +44,7 @@ CASES = [
     (stream_jobs.streaming_corpus_ingest, stream_jobs.STREAMING_CORPUS_INGEST_SQL),
     (stream_jobs.hourly_word_counts, stream_jobs.HOURLY_WORD_COUNTS_SQL),
     (stream_jobs.hourly_length_histogram, stream_jobs.HOURLY_LENGTH_HISTOGRAM_SQL),
+    (stream_jobs.hourly_word_count_revisions, stream_jobs.HOURLY_WORD_COUNT_REVISIONS_SQL),
     (stream_jobs.streaming_result_merge, results.MERGE_WORD_COUNT_RESULTS_SQL),
 ]
 

@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordtally.functions.text import binary_text, length_category, output_file_of_category, utf16_length
-from wordtally.operators.tokens import tokenize
+from wordtally.operators.counts import word_count
 from wordtally.plans.inputs import table
 from wordtally.session import new_output_dir
-from wordtally.sinks.text import CODECS, format_counts, parse_count_record
+from wordtally.sinks.text import CODECS, file_of_key, format_counts, parse_count_record
+from wordtally.sinks.versions import read_if_present
 from wordtally.sources.corpus import corpus_text
 
 # Job names and the word-count jobs among them.
@@ -87,52 +88,33 @@ def resume_interrupted_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _ranked_requests(runs: DataFrame) -> DataFrame:
-    """Requests with the rank of their submission time within their corpus.
-
-    Columns ``(run_id, job, _files, corpus, submitted_at, _rank, _last)``;
-    requests of a corpus submitted at the same instant share a rank, and
-    ``_last`` is the corpus's highest rank.
-    """
-    accepted = runs.select(
+def _accepted_requests(runs: DataFrame) -> DataFrame:
+    """The requests as the counting needs them: ``(run_id, histogram, corpus, submitted_at, _files)``."""
+    return runs.select(
         "run_id",
-        "job",
+        (F.col("job") == HISTOGRAM_JOB).alias("histogram"),
+        input_corpus("input_path").alias("corpus"),
         "submitted_at",
         # Null (or a non-positive count) means the default of one file.
         F.greatest(F.coalesce("reducers", F.lit(1)), F.lit(1)).alias("_files"),
-        input_corpus("input_path").alias("corpus"),
     )
-    by_time = Window.partitionBy("corpus").orderBy("submitted_at")
-    ranked = accepted.withColumn("_rank", F.dense_rank().over(by_time))
-    return ranked.withColumn("_last", F.max("_rank").over(Window.partitionBy("corpus")))
 
 
-def _request_intervals(ranked: DataFrame) -> tuple[DataFrame, Column]:
-    """Time intervals between consecutive request times of a corpus, one row per day they cover.
+def _first_at_or_after(times: str, moment: str) -> Column:
+    """Index of the first of some ascending times that is not before ``moment``.
 
-    Interval ``_rank`` holds the times after the previous request time and up to
-    its own.  The first interval is open to the past and starts at the day of the
-    earliest request of all corpora, the day every earlier time is clamped to.
-    Returns the intervals ``(corpus, _rank, _last, _after, _upto, _day)`` and the first
-    day as a scalar-subquery column.
+    A binary search inside the row: each step skips half as many times as the one before.
+    Gives the number of times when all are earlier.
     """
-    times = ranked.select("corpus", "_rank", "_last", F.col("submitted_at").alias("_upto")).distinct()
-    prev = Window.partitionBy("corpus").orderBy("_rank")
-    first_day = ranked.select(F.min(F.to_date("submitted_at"))).scalar()
-    spans = times.withColumn("_after", F.lag("_upto").over(prev))
-    start = F.greatest(F.coalesce(F.to_date("_after"), first_day), first_day)
-    return spans.select(
-        "corpus", "_rank", "_last", "_after", "_upto", F.explode(F.sequence(start, F.to_date("_upto"))).alias("_day")
-    ), first_day
-
-
-def request_results(
-    job_runs: DataFrame, corpus_files: DataFrame, file_lines: DataFrame, file_contents: DataFrame
-) -> DataFrame:
-    """Result records of every accepted request: ``(run_id, output_file, key, cnt)``."""
-    checks = request_checks(job_runs, corpus_files).where("accepted")
-    accepted = job_runs.join(checks, "run_id", "left_semi")
-    return snapshot_results(accepted, corpus_files, file_lines, file_contents)
+    halvings = F.transform(
+        F.sequence(F.ceil(F.log2(F.size(times) + 1)).cast("int"), F.lit(0), F.lit(-1)),
+        lambda power: F.pow(F.lit(2), power).cast("int"),
+    )
+    return F.aggregate(
+        halvings,
+        F.lit(0),
+        lambda at, skip: F.when(F.get(times, at + skip - 1) < F.col(moment), at + skip).otherwise(at),
+    )
 
 
 def snapshot_results(
@@ -145,65 +127,87 @@ def snapshot_results(
     and line records delivered by then, so a line counts for every request of its
     corpus submitted at or after ``max(arrived_at, ingested_at)``.
 
-    The text is tokenized once, not once per request: each line joins the
-    interval between consecutive request times that first sees it (an equi-join
-    on (corpus, day) plus a filter), words are counted per (corpus, interval),
-    the counts are made cumulative over the intervals, and each cumulative row is
-    expanded only over the request ranks it serves.  Histogram requests do the
-    same over the interval counts reduced to the four categories.  Word-count
-    keys go to file ``hash(word) mod reducers``; categories to file 0 (short,
-    medium) or 1.
+    The text is tokenized once, not once per request: a line belongs to the first request
+    time of its corpus that sees it, found in the corpus's sorted request times, and words
+    are counted per corpus and such time.  For each kind of request, histograms and word
+    counts, these counts are carried to the kind's next request, made cumulative, and
+    expanded over the requests they serve.  Word-count keys go to file
+    ``hash(word) mod reducers``; categories to file 0 (short, medium) or 1.
     """
-    ranked = _ranked_requests(runs)
-    intervals, first_day = _request_intervals(ranked)
+    requests = _accepted_requests(runs)
+    times = requests.groupBy("corpus").agg(F.sort_array(F.collect_set("submitted_at")).alias("_times"))
     text = corpus_text(
         corpus_files, file_lines, file_contents, line_extra=("ingested_at",), file_extra=("arrived_at",)
     )
-    seen = F.greatest(F.col("arrived_at"), F.coalesce(F.col("ingested_at"), F.col("arrived_at")))
-    lines = text.select("corpus", "line", seen.alias("_seen")).withColumn(
-        "_day", F.greatest(F.to_date("_seen"), first_day)
+    seen = F.greatest("arrived_at", F.coalesce("ingested_at", "arrived_at"))
+    lines = text.select("corpus", "line", seen.alias("_seen")).join(times, "corpus")
+    placed = lines.select(
+        "corpus", "line", F.get("_times", _first_at_or_after("_times", "_seen")).alias("submitted_at")
+    ).where(F.col("submitted_at").isNotNull())
+    words = word_count(placed, "line", by=["corpus", "submitted_at"])
+    categories = (
+        words.select("corpus", "submitted_at", length_category(utf16_length("word")).alias("key"), "cnt")
+        .groupBy("corpus", "submitted_at", "key")
+        .agg(F.sum("cnt").alias("cnt"))
     )
-    bucketed = lines.join(intervals, ["corpus", "_day"], "inner").where(
-        (F.col("_seen") <= F.col("_upto")) & (F.col("_after").isNull() | (F.col("_seen") > F.col("_after")))
+    word_rows = _counts_per_request(words.withColumnRenamed("word", "key"), requests, F.col("histogram") == F.lit(False))
+    category_rows = _counts_per_request(categories, requests, F.col("histogram"))
+    return word_rows.select("run_id", file_of_key("key", F.col("_files")).alias("output_file"), "key", "cnt").unionByName(
+        category_rows.select("run_id", output_file_of_category("key").cast("int").alias("output_file"), "key", "cnt")
     )
-    per_interval = tokenize(
-        bucketed.select("corpus", "_rank", "_last", "line"), "line", keep=["corpus", "_rank", "_last"]
-    ).groupBy("corpus", "_rank", "_last", "word").agg(F.count(F.lit(1)).alias("_n"))
-    requests = ranked.select("run_id", "job", "_files", "corpus", "_rank")
-
-    def per_request(counts: DataFrame, key: str) -> DataFrame:
-        # Cumulative count of each key over the intervals, expanded to every
-        # request rank it serves (up to the key's next interval or the corpus's
-        # last rank), then joined to the requests of that rank.
-        along = Window.partitionBy("corpus", key).orderBy("_rank")
-        cumulative = counts.withColumn(
-            "_cnt", F.sum("_n").over(along.rowsBetween(Window.unboundedPreceding, 0))
-        ).withColumn("_next", F.lead("_rank").over(along))
-        served = cumulative.select(
-            "corpus",
-            key,
-            "_cnt",
-            F.explode(F.sequence(F.col("_rank"), F.coalesce(F.col("_next") - 1, F.col("_last")))).alias("_rank"),
-        )
-        return served.join(requests, ["corpus", "_rank"])
 
-    word_rows = per_request(per_interval, "word").where(F.col("job") != HISTOGRAM_JOB)
-    words = word_rows.select(
-        "run_id",
-        F.pmod(F.xxhash64(binary_text("word")), F.col("_files")).cast("int").alias("output_file"),
-        F.col("word").alias("key"),
-        F.col("_cnt").alias("cnt"),
-    )
-    # Histogram requests reduce each interval's words to four category keys first.
-    categories = (
-        per_interval.select("corpus", "_rank", "_last", length_category(utf16_length("word")).alias("key"), "_n")
-        .groupBy("corpus", "_rank", "_last", "key")
-        .agg(F.sum("_n").alias("_n"))
-    )
-    hist = per_request(categories, "key").where(F.col("job") == HISTOGRAM_JOB).select(
-        "run_id", output_file_of_category("key").cast("int").alias("output_file"), "key", F.col("_cnt").alias("cnt")
+
+def _counts_per_request(counts: DataFrame, requests: DataFrame, kind: Column) -> DataFrame:
+    """What each request of a kind counts: ``(run_id, _files, key, cnt)``.
+
+    ``counts`` holds ``(corpus, submitted_at, key, cnt)``, new occurrences by the request time
+    that first sees them, which may be that of a request of another kind.
+    """
+    by_time = Window.partitionBy("corpus").orderBy("submitted_at")
+    # Rank of the kind's first request at or after each request time of the corpus.
+    steps = requests.groupBy("corpus", "submitted_at").agg(F.max(kind.cast("int")).alias("_own"))
+    ranks = steps.select(
+        "corpus",
+        "submitted_at",
+        "_own",
+        (F.sum("_own").over(by_time) - F.col("_own") + 1).alias("_rank"),
+        F.sum("_own").over(Window.partitionBy("corpus")).alias("_last"),
+    ).where(F.col("_rank") <= F.col("_last"))
+    new = (
+        counts.join(ranks, ["corpus", "submitted_at"])
+        .groupBy("corpus", "key", "_rank", "_last")
+        .agg(F.sum("cnt").alias("_new"))
     )
-    return words.unionByName(hist)
+    along = Window.partitionBy("corpus", "key").orderBy("_rank")
+    served_until = F.coalesce(F.lead("_rank").over(along) - 1, F.col("_last"))
+    served = new.select(
+        "corpus", "key", F.sum("_new").over(along).alias("cnt"), "_rank", served_until.alias("_until")
+    ).select("corpus", "key", "cnt", F.explode(F.sequence("_rank", "_until")).alias("_rank"))
+    ranked = requests.where(kind).join(ranks.where("_own = 1"), ["corpus", "submitted_at"])
+    return served.join(ranked.select("run_id", "_files", "corpus", "_rank"), ["corpus", "_rank"])
+
+
+# Columns of the status log that lies beside the result files.
+STATUS_SCHEMA = "run_id bigint, status string, reason string, step int"
+
+
+def _log_status(runs: DataFrame, root: str, status: str, step: int) -> None:
+    reason = F.col("reason") if "reason" in runs.columns else F.lit(None).cast("string")
+    rows = runs.select("run_id", F.lit(status).alias("status"), reason.alias("reason"), F.lit(step).alias("step"))
+    rows.write.mode("append").parquet(f"{root}/_run_status")
+
+
+def run_statuses(spark: SparkSession, root: str) -> DataFrame:
+    """Last known status of every request run under ``root``: ``(run_id, status, reason)``.
+
+    ``REFUSED`` requests were not started; ``RUNNING`` ones began and were stopped before
+    they ended as ``SUCCEEDED`` or ``FAILED``.
+    """
+    log = read_if_present(spark, f"{root}/_run_status", STATUS_SCHEMA)
+    if log is None:
+        return spark.createDataFrame([], STATUS_SCHEMA).drop("step")
+    last = log.groupBy("run_id").agg(F.max(F.struct("step", "status", "reason")).alias("_last"))
+    return last.select("run_id", "_last.status", "_last.reason")
 
 
 def run_requests(
@@ -218,42 +222,70 @@ def run_requests(
     Files go to ``output_root/run_id=<id>/output_file=<n>/``, one file per folder,
     lines ``key<SEP>count`` ascending by key bytes, with the request's separator
     (tab when null) and codec.  One write per codec (at most three) covers all
-    requests.  The final status of every request is written to
-    ``output_root/_run_status``.  Returns the result records read back.
+    requests; when one fails, its requests are recorded as failed, the other codecs are
+    still written, and the error is raised at the end.  A request that was started under
+    this root before has its folder there and is refused.  ``run_statuses`` tells how each
+    request ended.  Returns the result records read back.
     """
     spark = job_runs.sparkSession
-    results = request_results(job_runs, corpus_files, file_lines, file_contents)
-    opts = job_runs.select(
+    started = run_statuses(spark, output_root).where("status != 'REFUSED'").select("run_id", F.lit(True).alias("_begun"))
+    reason = (
+        F.when(F.col("_begun"), F.lit("output_exists"))
+        .when(~F.col("compression").isin(*CODECS), F.lit("unknown_codec"))
+        .otherwise(F.col("reason"))
+    )
+    checks = (
+        request_checks(job_runs, corpus_files)
+        .join(job_runs.select("run_id", "compression"), "run_id")
+        .join(started, "run_id", "left")
+        .select("run_id", reason.alias("reason"))
+        .checkpoint(eager=True)
+    )
+    runs = job_runs.join(checks.where("reason IS NULL"), "run_id", "left_semi")
+    opts = runs.select(
         "run_id", F.coalesce("separator", F.lit("\t")).alias("_sep"), F.col("compression").alias("_codec")
     )
+    _log_status(checks.where("reason IS NOT NULL"), output_root, "REFUSED", 0)
+    _log_status(opts, output_root, "RUNNING", 1)
     # Place each (run, file) group in one task, sort it by key bytes, and
     # materialise that once in the shared checkpoint folder; each codec's write
     # then filters the copy, which keeps its partitioning and order, so no write
     # shuffles or sorts again.
-    placed = (
-        results.join(opts, "run_id", "inner")
-        .repartition("run_id", "output_file")
-        .sortWithinPartitions("run_id", "output_file", binary_text("key"))
-        .checkpoint(eager=True)
-    )
-    for n, codec in enumerate((None, *CODECS)):
-        part = placed.where(F.col("_codec").isNull() if codec is None else F.col("_codec") == codec)
-        writer = part.select("run_id", "output_file", format_counts("key", "cnt", F.col("_sep")).alias("value")).write
-        if codec is not None:
-            writer = writer.option("compression", codec)
-        # The first write refuses an existing output folder; the others add to it.
-        writer.mode("errorifexists" if n == 0 else "append").partitionBy("run_id", "output_file").text(output_root)
-    checks = request_checks(job_runs, corpus_files)
-    checks.select(
-        "run_id", "accepted", "reason", F.when(F.col("accepted"), "SUCCEEDED").otherwise("REFUSED").alias("status")
-    ).write.mode("errorifexists").parquet(f"{output_root}/_run_status")
+    try:
+        placed = (
+            snapshot_results(runs, corpus_files, file_lines, file_contents)
+            .join(opts, "run_id", "inner")
+            .repartition("run_id", "output_file")
+            .sortWithinPartitions("run_id", "output_file", binary_text("key"))
+            .checkpoint(eager=True)
+        )
+    except Exception:
+        _log_status(opts, output_root, "FAILED", 2)
+        raise
+    errors = []
+    for codec in (None, *CODECS):
+        of_codec = F.col("_codec").eqNullSafe(F.lit(codec))
+        part = placed.where(of_codec).select(
+            "run_id", "output_file", format_counts("key", "cnt", F.col("_sep")).alias("value")
+        )
+        writer = part.write.mode("append").partitionBy("run_id", "output_file")
+        try:
+            writer.option("compression", codec or "none").text(output_root)
+            _log_status(opts.where(of_codec), output_root, "SUCCEEDED", 2)
+        except Exception as error:
+            _log_status(opts.where(of_codec), output_root, "FAILED", 2)
+            errors.append(error)
+    if errors:
+        raise errors[0]
     try:
         rows = (
             spark.read.schema("value string, run_id bigint, output_file int")
             .option("basePath", output_root)
             .text(f"{output_root}/run_id=*")
         )
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         # No request was accepted, so no run folder was written.
         return spark.createDataFrame([], "run_id bigint, output_file int, key string, cnt bigint")
     rows = rows.join(opts.select("run_id", "_sep"), "run_id", "inner")

@@ -16,8 +16,9 @@ from wordtally.functions.text import length_category, utf16_length
 from wordtally.operators.counts import checked_sum, merge_counts, word_count
 from wordtally.plans.inputs import table
 from wordtally.plans.requests import WORD_COUNT_JOBS, input_corpus, snapshot_results
-from wordtally.session import is_complete, new_output_dir
+from wordtally.session import new_output_dir
 from wordtally.sinks.text import parse_count_record
+from wordtally.sinks.versions import current_version, read_version, write_version
 from wordtally.sources.corpus import corpus_text
 
 
@@ -148,29 +149,58 @@ def updated_corpus_totals(
     return merge_counts(base_counts, new_counts, key="word", by=["corpus"])
 
 
-def upsert_totals(totals: DataFrame, path: str) -> DataFrame:
-    """Store the updated totals at ``path`` once; a rerun reuses the stored copy.
+def upsert_corpus_totals(
+    count_parts: DataFrame,
+    job_runs: DataFrame,
+    corpus_files: DataFrame,
+    file_lines: DataFrame,
+    file_contents: DataFrame,
+    path: str,
+) -> DataFrame:
+    """Bring the totals stored at ``path`` up to date and return them: ``(corpus, word, cnt)``.
 
-    The write is all-or-nothing (a ``_SUCCESS`` marker appears last), so a rerun
-    after a stop either finds the complete table and adds nothing, or rewrites it
-    from the same deterministic inputs.
+    Beside the totals lies the list of files they cover.  Each call counts only the listed
+    files that are not covered yet and adds them, so a rerun changes nothing, and one after a
+    stop starts from the last complete version.  A corpus new to the table starts from its
+    latest successful word count.  A file is counted once, with the text it then has.
     """
-    spark = totals.sparkSession
-    if not is_complete(spark, path):
-        totals.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    spark = corpus_files.sparkSession
+    version = current_version(spark, path)
+    files = corpus_files.select("corpus", "file_id")
+    if version is None:
+        totals = updated_corpus_totals(count_parts, job_runs, corpus_files, file_lines, file_contents)
+        write_version(spark, path, 1, totals=totals, files=files)
+        return read_version(spark, path, 1, "totals")
+    stored, covered = (read_version(spark, path, version, part) for part in ("totals", "files"))
+    pending = corpus_files.join(covered, "file_id", "left_anti")
+    if pending.isEmpty():
+        return stored
+    known = covered.select(F.col("corpus").alias("_known")).distinct()
+    first_runs = job_runs.join(known, input_corpus("input_path") == F.col("_known"), "left_anti")
+    added = updated_corpus_totals(count_parts, first_runs, pending, file_lines, file_contents)
+    write_version(
+        spark,
+        path,
+        version + 1,
+        totals=merge_counts(stored, added, key="word", by=["corpus"]),
+        files=covered.unionByName(pending.select("corpus", "file_id")),
+    )
+    return read_version(spark, path, version + 1, "totals")
 
 
-def incremental_word_count_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring every corpus's word totals up to date: ``(corpus, word, cnt)``."""
-    totals = updated_corpus_totals(
+def incremental_word_count_upsert(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Bring every corpus's word totals up to date: ``(corpus, word, cnt)``.
+
+    ``path`` names the stored totals table; without it a new one is begun.
+    """
+    return upsert_corpus_totals(
         table(spark, data_dir, "count_parts"),
         table(spark, data_dir, "job_runs"),
         table(spark, data_dir, "corpus_files"),
         table(spark, data_dir, "file_lines"),
         table(spark, data_dir, "file_contents"),
+        path or new_output_dir(spark, "corpus-totals"),
     )
-    return upsert_totals(totals, new_output_dir(spark, "corpus-totals"))
 
 
 # Reference SQL (DuckDB dialect).

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from wordtally.functions.text import binary_text, is_bookkeeping_name, token_array, utf16_length
 from wordtally.functions.time import utc_day
-from wordtally.operators.counts import word_count
+from wordtally.operators.counts import line_word_counts, word_count
 from wordtally.operators.estimates import distinct_word_sketches, heavy_hitters, length_quantiles, merge_sketches
 from wordtally.operators.numbering import top_per_group
 from wordtally.operators.tokens import tokenize
 from wordtally.plans.inputs import lines_of_corpus, table, text_of_corpus
 from wordtally.plans.line_counts import word_count_of_lines
-from wordtally.sources.corpus import file_table
+from wordtally.sources.corpus import content_lines, file_table
 
 
 def file_text_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +40,46 @@ def file_text_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def combining_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Partial counts left per corpus: ``(corpus, tokens, line_counts, file_counts, words)``.
+
+    ``line_counts`` is what remains of a corpus's tokens when words are combined inside each
+    line, ``file_counts`` when they are combined per file.  Each step aggregates the rows of
+    the one before, so the text is tokenized once.
+    """
+    per_line = line_word_counts(text_of_corpus(spark, data_dir), "line", keys=["corpus", "file_id"])
+    per_file = per_line.groupBy("corpus", "file_id", "word").agg(
+        F.sum("cnt").alias("tokens"), F.count(F.lit(1)).alias("line_counts")
+    )
+    per_word = per_file.groupBy("corpus", "word").agg(
+        F.sum("tokens").alias("tokens"), F.sum("line_counts").alias("line_counts"), F.count(F.lit(1)).alias("file_counts")
+    )
+    found = per_word.groupBy("corpus").agg(
+        *[F.sum(c).alias(c) for c in ("tokens", "line_counts", "file_counts")], F.count(F.lit(1)).alias("words")
+    )
+    corpora = table(spark, data_dir, "corpus_files").select("corpus").distinct()
+    return corpora.join(found, "corpus", "left").na.fill(0)
+
+
+def file_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How typical each word is of each file: ``(file_id, word, cnt, files, weight)``.
+
+    The weight is the word's count in the file times the logarithm of how many times more
+    files there are than files with the word.  Only files with a token count.
+    """
+    skipped = file_table(table(spark, data_dir, "corpus_files")).where("bookkeeping")
+    contents = table(spark, data_dir, "file_contents").join(skipped, "file_id", "left_anti")
+    text = lines_of_corpus(spark, data_dir).select("file_id", "line").unionByName(
+        content_lines(contents).select("file_id", "line")
+    )
+    counts = word_count(text, "line", by=["file_id"])
+    files = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    total = counts.select("file_id").distinct().select(F.count(F.lit(1))).scalar()
+    return counts.join(files, "word").select(
+        "file_id", "word", "cnt", "files", (F.col("cnt") * F.log(total / F.col("files"))).alias("weight")
+    )
+
+
 def corpus_text_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per corpus: ``(corpus, files, lines, tokens, distinct_words)`` over both storage forms."""
     listing = table(spark, data_dir, "corpus_files")

@@ -23,19 +23,3 @@ def shared_dir(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, label: str) -> str:
     """A fresh, not yet existing folder path under the shared folder."""
     return f"{shared_dir(spark)}/wordtally/{label}-{uuid.uuid4().hex}"
-
-
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists).
-
-    The marker is written after every file is committed, so a folder left by a
-    stopped job is not mistaken for a finished one.  Resolved through Spark's file
-    listing, so it works on any file system the cluster uses.
-    """
-    from pyspark.errors import AnalysisException
-
-    try:
-        spark.read.text(f"{path.rstrip('/')}/_SUCCESS")
-    except AnalysisException:
-        return False
-    return True

@@ -37,6 +37,11 @@ def sort_counts(df: DataFrame, key: str = "word") -> DataFrame:
     return df.sortWithinPartitions(binary_text(key))
 
 
+def file_of_key(key: Column | str, num_files: Column) -> Column:
+    """Output file of a key when keys are spread over ``num_files`` files by hash."""
+    return F.pmod(F.xxhash64(binary_text(key)), num_files).cast("int")
+
+
 def write_routed(
     df: DataFrame,
     path: str,
@@ -75,7 +80,7 @@ def write_counts(
     compression: str | None = None,
 ) -> None:
     """Write ``(key, cnt)`` rows as text, spread over ``num_files`` files by key hash."""
-    route = F.pmod(F.xxhash64(binary_text(key)), F.lit(num_files)).cast("int")
+    route = file_of_key(key, F.lit(num_files))
     write_routed(
         df, path, key=key, cnt=cnt, output_file=route, num_files=num_files, sep=sep, compression=compression
     )

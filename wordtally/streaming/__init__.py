@@ -6,6 +6,6 @@ table folders.  Repeated deliveries are removed with a streaming
 copy is recognised however late it arrives.  Counts are merged per micro-batch:
 each batch's partial counts are written to ``<table>/batch_id=<n>`` with
 overwrite, so replaying a batch after a restart rewrites the same folder and
-nothing is counted twice.  Readers sum the partials per key (merge on read), and
-``compact_counts`` folds them into one snapshot.
+nothing is counted twice.  Every few batches the log is folded into a table with one
+row per key; readers add the batches logged since.
 """

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wordtally.operators.counts import checked_sum
+from wordtally.sinks.versions import current_version, read_version, write_version
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -34,16 +35,36 @@ def write_batch_counts(batch: DataFrame, batch_id: int, path: str) -> None:
     batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
 
 
-def read_counts_log(spark: SparkSession, path: str, keys: Sequence[str], cnt: str = "cnt") -> DataFrame:
-    """Current totals of a count log: the sum of every batch's partial counts per key."""
+def _totals_path(path: str) -> str:
+    return f"{path.rstrip('/')}-totals"
+
+
+def _unfolded(spark: SparkSession, path: str, keys: Sequence[str], cnt: str) -> tuple[DataFrame, int | None]:
+    """Folded totals plus the batches logged since, and the number of the last folded batch."""
+    folded = current_version(spark, _totals_path(path))
     log = spark.read.parquet(path)
-    return log.groupBy(*keys).agg(checked_sum(cnt).cast("bigint").alias(cnt))
+    if folded is None:
+        return log.select(*keys, cnt), None
+    newer = log.where(F.col("batch_id") > folded).select(*keys, cnt)
+    return read_version(spark, _totals_path(path), folded, "totals").select(*keys, cnt).unionByName(newer), folded
+
+
+def read_counts_log(spark: SparkSession, path: str, keys: Sequence[str], cnt: str = "cnt") -> DataFrame:
+    """Current totals of a count log: one row per key, from the folded table and later batches."""
+    rows, _ = _unfolded(spark, path, keys, cnt)
+    return rows.groupBy(*keys).agg(checked_sum(cnt).cast("bigint").alias(cnt))
 
 
-def compact_counts(spark: SparkSession, path: str, keys: Sequence[str], out: str, cnt: str = "cnt") -> DataFrame:
-    """Fold a count log into one snapshot table at ``out`` and return it."""
-    read_counts_log(spark, path, keys, cnt).write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out)
+def fold_counts(spark: SparkSession, path: str, keys: Sequence[str], batch_id: int, cnt: str = "cnt") -> None:
+    """Merge all batches up to ``batch_id``, the newest one, into the table of totals.
+
+    The table then holds one row per key, and readers skip the folders of the merged
+    batches.  A replayed batch that was merged before is not merged again.
+    """
+    rows, folded = _unfolded(spark, path, keys, cnt)
+    if folded is None or folded < batch_id:
+        totals = rows.groupBy(*keys).agg(checked_sum(cnt).cast("bigint").alias(cnt))
+        write_version(spark, _totals_path(path), batch_id, totals=totals)
 
 
 def run_until_caught_up(
