@@ -247,4 +247,5 @@ def pack_texts(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Tokenize and pack ``docs``, keeping a checksum of each piece's ids instead of the ids."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     pieces = token_pieces(docs, os.path.join(folder, "word_bpe_49k.json"))
-    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    # Written before they are packed, so that no task runs the tokenizer and the packing's own worker at once.
+    return pack(keep(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), "tokenized"))
