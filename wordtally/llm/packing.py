@@ -26,6 +26,8 @@ SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 # Words whose ids a worker remembers; the memory is emptied when it is full.
 REMEMBERED_WORDS = 350_000
+# Texts whose ids a worker holds before it hands them on.
+TEXTS_AT_ONCE = 256
 # Words of Latin letters, with a punctuation mark or without.
 PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]?)")
 
@@ -168,7 +170,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordIds(tokenizer_file)
-        for batch in batches:
+        for batch in (b.slice(at, TEXTS_AT_ONCE) for b in batches for at in range(0, b.num_rows, TEXTS_AT_ONCE)):
             rows: dict[str, list] = {name: [] for name in ("doc_id", "piece", "start", "length", "ids")}
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids = known.of_text(text.as_py() or b"") + end

@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtally.llm.sampling import fold, sample_per_label
@@ -187,23 +187,23 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     return model
 
 
-def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``docs`` with ``toxicity``, from 0 to 1, for the whole text (null: empty)."""
-    docs = docs.drop("toxicity")
+def toxicity_of(text: str | Column, model: ToxicityModel) -> Column:
+    """Score of a whole text, from 0 to 1 (null: empty).  Only the text goes to Python."""
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = [model.score(t.as_py()) for t in batch.column(batch.schema.get_field_index("text"))]
-            columns = [*batch.columns, pa.array(scores, pa.float64())]
-            yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, "toxicity"])
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array([model.score(t.as_py()) for t in texts], pa.float64())
+
+    return F.arrow_udf(score, "double")(text)
 
-    return docs.mapInArrow(score, docs.select("*", F.lit(0.0).alias("toxicity")).schema)
+
+def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``docs`` with ``toxicity``, the score of ``text`` (replacing such a column)."""
+    return docs.withColumn("toxicity", toxicity_of("text", model))
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs`` that score below ``threshold``, by a model trained on them."""
-    scored = with_toxicity(docs.select(F.struct("*").alias("doc"), "text"), train(docs, labels))
-    return scored.where(F.col("toxicity") < threshold).select("doc.*")
+    return docs.where(toxicity_of("text", train(docs, labels)) < threshold)
 
 
 def training_labels(labels: DataFrame) -> DataFrame:
