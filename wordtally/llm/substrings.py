@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
@@ -225,6 +225,48 @@ def repeated_windows(texts: DataFrame, window: int, max_equal_cores: int = MAX_E
     return whole.union(sorted_repeats(ranges.where(few), window)).union(counted_repeats(ranges.where(~few), window))
 
 
+def remaining(text: Column, spans: Column, window: int, kind: str) -> Column:
+    """``(kept, removed)`` of a binary text without the windows that start in ``spans``.
+
+    ``kept`` is of type ``kind``; as a string it loses characters of which only a part is
+    left.  A null text gives null.
+    """
+    span = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+
+    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        kept, removed = [], []
+        for text, found in zip(texts, spans):
+            text, ranges = text.as_py() or b"", []
+            for first, last in sorted((s["first"], s["last"]) for s in found.as_py() or ()):
+                if ranges and first <= ranges[-1][1]:
+                    ranges[-1][1] = max(ranges[-1][1], last + window)
+                else:
+                    ranges.append([first, last + window])
+            edges = [0, *(edge for r in ranges for edge in r), len(text)]
+            left = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
+            kept.append(left if kind == "binary" else left.decode("utf-8", "ignore"))
+            removed.append([{"start": a, "end": b} for a, b in ranges])
+        arrays = [pa.array(kept, pa.binary() if kind == "binary" else pa.string()), pa.array(removed, span)]
+        return pa.StructArray.from_arrays(arrays, names=["kept", "removed"], mask=texts.is_null())
+
+    return F.arrow_udf(cut, f"kept {kind}, removed array<struct<start:int,end:int>>")(text, spans)
+
+
+def cut_texts(docs: DataFrame, window: int, kind: str, **options) -> DataFrame:
+    """``(doc, cut)``: every row of ``docs`` and what remains of its text, null if all of it does.
+
+    Only texts with something to remove go to Python.
+    """
+    spans = repeated_windows(keyed_texts(docs), window, **options).distinct()
+    by_text = spans.groupBy(*TEXT_KEY).agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    by_text = by_text.withColumnsRenamed({k: f"_{k}" for k in TEXT_KEY})
+    binary = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), "doc_id", F.xxhash64(binary).alias("text_hash"))
+    same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("text_hash") == F.col("_text_hash"))
+    repeating = F.when(F.col("spans").isNotNull(), F.col("doc.text").cast("binary"))
+    return rows.join(by_text, same, "left").select("doc", remaining(repeating, F.col("spans"), window, kind).alias("cut"))
+
+
 def without_repeats(docs: DataFrame, window: int = WINDOW_BYTES, **options) -> DataFrame:
     """``docs`` with ``kept`` and ``removed``: texts without strings that repeat.
 
@@ -235,56 +277,22 @@ def without_repeats(docs: DataFrame, window: int = WINDOW_BYTES, **options) -> D
     empty; repeated rows are documents of their own.  Existing columns of these names
     are replaced.
     """
-    docs = docs.drop("kept", "removed")
-    texts = keyed_texts(docs)
-    spans = repeated_windows(texts, window, **options).distinct()
-    by_text = spans.groupBy(*TEXT_KEY).agg(F.collect_list(F.struct("first", "last")).alias("_spans"))
-    by_text = by_text.withColumnsRenamed({k: f"_{k}" for k in TEXT_KEY})
-    text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.xxhash64(text) == F.col("_text_hash"))
-    rows = docs.join(by_text, same, "left").select(*docs.columns, text.alias("_text"), "_spans")
-    schema = docs.select("*", F.lit(b"").alias("kept"), F.expr("array(struct(0 AS start, 0 AS end))").alias("removed")).schema
+    kept = F.coalesce("cut.kept", F.col("doc.text").cast("binary"), F.lit(b""))
+    removed = F.coalesce("cut.removed", F.expr("cast(array() AS array<struct<start:int,end:int>>)"))
+    found = cut_texts(docs.drop("kept", "removed"), window, "binary", **options)
+    return found.select("doc.*", kept.alias("kept"), removed.alias("removed"))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kept, removed = [], []
-            for text, spans in zip(batch.column(batch.num_columns - 2), batch.column(batch.num_columns - 1)):
-                text, ranges = text.as_py(), []
-                for first, last in sorted((s["first"], s["last"]) for s in spans.as_py() or ()):
-                    if ranges and first <= ranges[-1][1]:
-                        ranges[-1][1] = max(ranges[-1][1], last + window)
-                    else:
-                        ranges.append([first, last + window])
-                edges = [0, *(edge for r in ranges for edge in r), len(text)]
-                kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
-                removed.append([{"start": a, "end": b} for a, b in ranges])
-            span = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-            columns = [*batch.columns[:-2], pa.array(kept, pa.binary()), pa.array(removed, span)]
-            yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names[:-2], "kept", "removed"])
-
-    return rows.mapInArrow(cut, schema)
-
-
-def with_text_left(docs: DataFrame, **options) -> DataFrame:
+
+def with_text_left(docs: DataFrame, window: int = WINDOW_BYTES, **options) -> DataFrame:
     """``docs`` with repeated strings cut out of ``text``, and ``n_chars`` to match.
 
     Characters of which only a part is left go too.  Texts without a repeat, null ones
     too, stay as they are.
     """
-    whole = F.struct(*docs.columns).alias("doc")
-    found = without_repeats(docs.select(whole, "doc_id", "text"), **options).select("doc", "text", "kept", "removed")
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            doc, text, kept, removed = batch.columns
-            left = [
-                t.as_py() if not len(r) else k.as_py().decode("utf-8", "ignore") for t, k, r in zip(text, kept, removed)
-            ]
-            yield pa.RecordBatch.from_arrays([doc, pa.array(left, pa.string())], names=["doc", "left"])
-
-    left = found.mapInArrow(decode, found.select("doc", F.col("text").alias("left")).schema)
-    new = {"text": F.col("left")} | ({"n_chars": F.length("left").cast("bigint")} if "n_chars" in docs.columns else {})
-    return left.select(*[new.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
+    left = F.coalesce("cut.kept", "doc.text")
+    new = {"text": left} | ({"n_chars": F.length(left).cast("bigint")} if "n_chars" in docs.columns else {})
+    found = cut_texts(docs, window, "string", **options)
+    return found.select(*[new.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
