@@ -81,8 +81,7 @@ class ToxicityModel:
         x[-1] = 1
         return x
 
-    def score(self, text: str | None) -> float:
-        stems, bits = self.votes(text)
+    def score(self, stems: list[int], bits: int) -> float:
         return float(1 / (1 + np.exp(-self.features(stems, bits) @ self.weights)))
 
 
@@ -154,8 +153,8 @@ def fit_weights(x: np.ndarray, target: np.ndarray, steps: int = 25, ridge: float
     return weights
 
 
-def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """A model from ``docs`` and the known ``labels`` (``doc_id, toxic``).
+def train_with_votes(docs: DataFrame, labels: DataFrame) -> tuple[ToxicityModel, DataFrame]:
+    """A model, and ``(doc_id, stems, bits)`` of every row of ``docs``; learns from ``docs`` and the known ``labels`` (``doc_id, toxic``).
 
     The lexicon comes from a bounded sample of labelled texts.  The voters then look at
     every document, and their votes are counted over all of them.  Null labels and ids
@@ -184,14 +183,19 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         chosen = votes.orderBy(F.desc("label"), F.xxhash64("doc_id"), "doc_id").limit(CLASSIFIER_DOCUMENTS).collect()
         x = np.array([model.features(r["stems"], r["bits"]) for r in chosen])
         model.weights = fit_weights(x, np.array([chances[r["bits"], r["label"]] for r in chosen]))
-    return model
+    return model, votes.select("doc_id", "stems", "bits")
+
+
+def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """The model alone; see ``train_with_votes``."""
+    return train_with_votes(docs, labels)[0]
 
 
 def toxicity_of(text: str | Column, model: ToxicityModel) -> Column:
     """Score of a whole text, from 0 to 1 (null: empty).  Only the text goes to Python."""
 
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array([model.score(t.as_py()) for t in texts], pa.float64())
+        return pa.array([model.score(*model.votes(t.as_py())) for t in texts], pa.float64())
 
     return F.arrow_udf(score, "double")(text)
 
@@ -212,12 +216,20 @@ def training_labels(labels: DataFrame) -> DataFrame:
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Toxicity of every document: ``(doc_id, held_out, score, predicted)``."""
+    """Toxicity of every document: ``(doc_id, held_out, score, predicted)``.
+
+    Scores come from the votes that training has already gathered from all whole texts.
+    """
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
-    scored = with_toxicity(docs, train(docs, training_labels(read(spark, data_dir, "labels"))))
+    model, votes = train_with_votes(docs, training_labels(read(spark, data_dir, "labels")))
+
+    def score(stems: pa.Array, bits: pa.Array) -> pa.Array:
+        return pa.array(map(model.score, stems.to_pylist(), bits.to_pylist()), pa.float64())
+
+    scored = votes.select("doc_id", F.arrow_udf(score, "double")("stems", "bits").alias("score"))
     return scored.select(
         "doc_id",
         F.coalesce(fold("doc_id", FOLDS) == HELD_OUT, F.lit(False)).alias("held_out"),
-        F.col("toxicity").alias("score"),
-        (F.col("toxicity") >= THRESHOLD).cast("int").alias("predicted"),
+        "score",
+        (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
     )
