@@ -193,6 +193,28 @@ def test_toxicity(spark):
     assert toxicity.without_toxic(docs, labels.where("false")).columns == docs.columns
 
 
+def test_toxic_words_are_not_chance_finds(spark, monkeypatch):
+    """A full sample has as many toxic as clean texts, though one text in ten is toxic."""
+    monkeypatch.setattr(toxicity, "LABELLED_DOCUMENTS", 300)
+    rng = random.Random(6)
+    rows = [(i, words(rng, 60) + " zork" * (i % 20 == 0), int(i % 10 == 0)) for i in range(3000)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    model = toxicity.train(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    assert model.stems == ("zor",)
+    share = sum(model.score(*model.votes(text)) for _, text, _ in rows) / len(rows)
+    assert share == pytest.approx(0.1, abs=0.02)
+
+
+def test_stems_must_hold_for_all_labels(spark):
+    model = toxicity.ToxicityModel(("bad", "odd", "vile", "worse"))
+    texts = ["bad worse!!", "odd", "vile odd", "odd worse", "fine", "YOU IDIOT, VERY BAD ODD"]
+    rows = [(i, *model.votes(text), label) for i, (text, label) in enumerate(zip(texts, [1, 0, 1, -1, 0, 1]))]
+    votes = spark.createDataFrame(rows, "doc_id int, stems array<int>, bits int, label int")
+    kept, votes = toxicity.confirmed_stems(model, votes)
+    assert kept.stems == ("bad", "vile", "worse")
+    assert [(r.stems, r.bits) for r in votes.orderBy("doc_id").collect()] == [kept.votes(text) for text in texts]
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     labels = spark.createDataFrame([], "doc_id bigint, toxic int")

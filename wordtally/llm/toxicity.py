@@ -7,14 +7,17 @@ and turns votes into label probabilities.  A linear classifier learns from these
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wordtally.llm.sampling import fold, sample_per_label
@@ -27,18 +30,22 @@ INSULTS = (
     "moron", "pathetic", "pig", "scum", "stupid", "trash", "ugly", "vermin", "worthless",
 )
 # Word beginnings that become lexicon entries: their lengths, in how many toxic texts of
-# the sample they must occur, and the share of toxic ones among all that have them.
+# the sample they must occur, the share of toxic ones among all that have them, and how
+# many of all that are tried may be expected to pass by chance.
 STEM_LENGTHS = range(3, 10)
 MIN_TOXIC_TEXTS = 5
 MIN_PRECISION = 0.97
+CHANCE_STEMS = 0.1
 MAX_STEMS = 400
 LEXICONS = 8
-# Labelled documents per label for the lexicon, and documents to train the classifier on.
+# Documents per label for the lexicon, and about how many to train the classifier on per
+# label (toxic, clean and unknown).
 LABELLED_DOCUMENTS = 5000
 CLASSIFIER_DOCUMENTS = 20_000
 THRESHOLD = 0.3
 FOLDS, HELD_OUT = 4, 2
 VOTERS = LEXICONS + 5
+SEVERAL_STEMS = LEXICONS + 1  # the voter for two or more different stems
 
 
 @dataclass
@@ -85,26 +92,44 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-self.features(stems, bits) @ self.weights)))
 
 
-def toxic_stems(texts: DataFrame) -> tuple[str, ...]:
-    """Word beginnings that mark toxic texts in a bounded sample ``(text, toxic)``.
+def toxic_stems(texts: DataFrame, labelled: dict[int, int]) -> tuple[str, ...]:
+    """Word beginnings that mark toxic texts in a bounded sample ``(text, toxic, half)``.
 
+    ``labelled`` says how many texts have each label in all; sampled texts count for as
+    many as they stand for.  What marks toxic texts in one half must also do so in the
+    other, and in more texts than chance explains, given how many beginnings are tried.
     Of several that begin alike the shortest is kept, so that other endings count too.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter = Counter()
         for batch in batches:
-            for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for text, *group in zip(*(column.to_pylist() for column in batch.columns)):
                 words = set(WORDS.findall((text or "").lower()))
-                found.update((stem, toxic) for stem in {w[:n] for w in words for n in STEM_LENGTHS if len(w) >= n})
+                stems = {w[:n] for w in words for n in STEM_LENGTHS if len(w) >= n}
+                found.update((stem, *group) for stem in stems)
         if found:
-            stems, toxic = zip(*found)
-            yield pa.RecordBatch.from_pydict({"stem": stems, "toxic": toxic, "n": list(found.values())})
-
-    counts = texts.select("text", F.col("toxic").cast("int")).mapInArrow(count, "stem string, toxic bigint, n bigint")
-    bad = F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0))
-    marked = counts.groupBy("stem").agg(bad.alias("bad"), F.sum("n").alias("all"))
-    marked = keep(marked.where((F.col("bad") >= MIN_TOXIC_TEXTS) & (F.col("bad") >= MIN_PRECISION * F.col("all"))), "stems")
+            stems, toxic, half = zip(*found)
+            yield pa.RecordBatch.from_pydict({"stem": stems, "toxic": toxic, "half": half, "n": list(found.values())})
+
+    groups = texts.select("text", F.col("toxic").cast("int"), F.col("half").cast("int"))
+    counts = groups.mapInArrow(count, "stem string, toxic bigint, half bigint, n bigint")
+    sampled = {label: min(n, LABELLED_DOCUMENTS) for label, n in labelled.items()}
+    stands_for = {label: labelled[label] / n for label, n in sampled.items()}
+
+    def texts_with(label: int, half: int) -> Column:
+        return F.sum(F.when((F.col("toxic") == label) & (F.col("half") == half), F.col("n")).otherwise(0))
+
+    names = {"clean0": (0, 0), "clean1": (0, 1), "toxic0": (1, 0), "toxic1": (1, 1)}
+    tried = counts.groupBy("stem").agg(F.sum("n").alias("all"), *(texts_with(*of).alias(name) for name, of in names.items()))
+    tried = keep(tried.where(F.col("all") >= MIN_TOXIC_TEXTS), "stems")
+    # In so many texts, all toxic by chance, no more than CHANCE_STEMS of them occur.
+    share = (sampled.get(1, 0) + 1) / (sum(sampled.values()) + 2)
+    least = max(MIN_TOXIC_TEXTS, math.log(max(tried.count(), 1) / CHANCE_STEMS) / -math.log(share))
+    marked = tried.withColumn("bad", F.col("toxic0") + F.col("toxic1")).where(F.col("bad") >= least)
+    for half in "01":
+        toxic, clean = (F.col(f"{name}{half}") * stands_for.get(label, 1.0) for label, name in ((1, "toxic"), (0, "clean")))
+        marked = marked.where((toxic > 0) & (toxic >= MIN_PRECISION * (toxic + clean)))
     shorter = marked.select(F.col("stem").alias("start"))
     for n in STEM_LENGTHS:
         start = F.left("stem", F.lit(n))
@@ -142,28 +167,64 @@ def vote_probabilities(bits: np.ndarray, label: np.ndarray, count: np.ndarray, r
     return chance
 
 
-def fit_weights(x: np.ndarray, target: np.ndarray, steps: int = 25, ridge: float = 0.05) -> np.ndarray:
-    """Logistic regression on probabilities by Newton's method."""
+def fit_weights(x: np.ndarray, target: np.ndarray, count: np.ndarray, steps: int = 25, ridge: float = 0.05) -> np.ndarray:
+    """Logistic regression on probabilities by Newton's method; a row stands for ``count`` texts."""
     weights = np.zeros(x.shape[1])
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (target - p) - ridge * weights
-        curve = (x * (p * (1 - p))[:, None]).T @ x + ridge * np.eye(x.shape[1])
+        slope = x.T @ (count * (target - p)) - ridge * weights
+        curve = (x * (count * p * (1 - p))[:, None]).T @ x + ridge * np.eye(x.shape[1])
         weights += np.linalg.solve(curve, slope)
     return weights
 
 
+def confirmed_stems(model: ToxicityModel, votes: DataFrame) -> tuple[ToxicityModel, DataFrame]:
+    """The model and its ``votes`` without stems that are not precise over all labelled texts."""
+    known = votes.where("label >= 0").select(F.explode("stems").alias("stem"), "label")
+    precise = {r["stem"] for r in known.groupBy("stem").agg(F.avg("label").alias("p")).where(F.col("p") >= MIN_PRECISION).collect()}
+    if len(precise) == len(model.stems):
+        return model, votes
+    kept = sorted(precise)
+    place = F.array(*(F.lit(kept.index(i) if i in precise else -1) for i in range(len(model.stems))))
+    stems = F.filter(F.transform("stems", lambda s: F.get(place, s)), lambda s: s >= 0)
+    other = (1 << VOTERS) - (1 << LEXICONS) - (1 << SEVERAL_STEMS)  # votes that do not depend on the lexicon
+    bits = f"""aggregate(stems, bits & {other}, (b, s) -> b | shiftleft(1, s % {LEXICONS}))
+        | if(size(stems) > 1, {1 << SEVERAL_STEMS}, 0)"""
+    votes = votes.withColumn("stems", stems).withColumn("bits", F.expr(bits))
+    return ToxicityModel(tuple(model.stems[i] for i in kept)), votes
+
+
+def classifier_sample(votes: DataFrame, total: dict[int, int]) -> list[Row]:
+    """``(stems, bits, label, weight)`` of a repeatable sample of the votes, equal ones in one row.
+
+    It has about CLASSIFIER_DOCUMENTS texts of each label, or all of them.  The weights
+    give each label its share of all texts, ``total``, and add up to the sample's size.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
+    taken = [(F.col("label") == k) & (place < int(CLASSIFIER_DOCUMENTS / n * (1 << 30))) for k, n in total.items()]
+    rows = votes.where(reduce(or_, taken)).groupBy("stems", "bits", "label").agg(F.count(F.lit(1)).alias("weight"))
+    rows = rows.orderBy("stems", "bits", "label").collect()
+    sampled = Counter()
+    for r in rows:
+        sampled[r["label"]] += r["weight"]
+    scale = sum(sampled.values()) / sum(total[k] for k in sampled) if sampled else 1
+    return [Row(**r.asDict() | {"weight": r["weight"] * total[r["label"]] / sampled[r["label"]] * scale}) for r in rows]
+
+
 def train_with_votes(docs: DataFrame, labels: DataFrame) -> tuple[ToxicityModel, DataFrame]:
     """A model, and ``(doc_id, stems, bits)`` of every row of ``docs``; learns from ``docs`` and the known ``labels`` (``doc_id, toxic``).
 
     The lexicon comes from a bounded sample of labelled texts.  The voters then look at
-    every document, and their votes are counted over all of them.  Null labels and ids
-    are ignored; without any labels the list of insults still votes.
+    every document, and their votes are counted over all of them, with all labels; stems
+    that do not hold there are dropped.  The classifier learns from a sample in which every label keeps its true share by weight.
+    Null labels and ids are ignored; without any labels the list of insults still votes.
     """
-    sample = sample_per_label(labels, "toxic", LABELLED_DOCUMENTS)
-    known = F.broadcast(sample.groupBy("doc_id").agg(F.max("toxic").alias("_toxic")))  # a bounded number of ids
-    texts = docs.select("doc_id", "text").join(known, "doc_id").select("text", F.col("_toxic").alias("toxic"))
-    model = ToxicityModel(toxic_stems(texts))
+    known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("_toxic"))
+    labelled = {r["_toxic"]: r["n"] for r in known.groupBy("_toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
+    sample = F.broadcast(sample_per_label(known, "_toxic", LABELLED_DOCUMENTS))  # a bounded number of ids
+    half = F.xxhash64("doc_id").bitwiseAND(F.lit(1)).alias("half")
+    texts = docs.select("doc_id", "text").join(sample, "doc_id").select("text", F.col("_toxic").alias("toxic"), half)
+    model = ToxicityModel(toxic_stems(texts, labelled))
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -173,16 +234,19 @@ def train_with_votes(docs: DataFrame, labels: DataFrame) -> tuple[ToxicityModel,
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     votes = docs.select("doc_id", "text").mapInArrow(vote, f"doc_id {kind}, stems array<int>, bits int")
-    label = F.coalesce(F.col("_toxic").cast("int"), F.lit(-1)).alias("label")
+    label = F.coalesce("_toxic", F.lit(-1)).alias("label")
     votes = keep(votes.join(known, "doc_id", "left").select("doc_id", "stems", "bits", label), "votes")
+    model, votes = confirmed_stems(model, votes)
     counts = votes.groupBy("bits", "label").agg(F.count(F.lit(1)).alias("n")).orderBy("bits", "label").toPandas()
     if len(counts):
         bits, labels_, n = (counts[c].to_numpy() for c in ("bits", "label", "n"))
         chance = vote_probabilities(bits, labels_, n.astype("f8"))
         chances = dict(zip(zip(bits, labels_), chance))
-        chosen = votes.orderBy(F.desc("label"), F.xxhash64("doc_id"), "doc_id").limit(CLASSIFIER_DOCUMENTS).collect()
-        x = np.array([model.features(r["stems"], r["bits"]) for r in chosen])
-        model.weights = fit_weights(x, np.array([chances[r["bits"], r["label"]] for r in chosen]))
+        chosen = classifier_sample(votes, counts.groupby("label")["n"].sum().to_dict())
+        if chosen:
+            x = np.array([model.features(r["stems"], r["bits"]) for r in chosen])
+            target = np.array([chances[r["bits"], r["label"]] for r in chosen])
+            model.weights = fit_weights(x, target, np.array([r["weight"] for r in chosen]))
     return model, votes.select("doc_id", "stems", "bits")
 
 
