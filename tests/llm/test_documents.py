@@ -11,6 +11,7 @@ import pytest
 import xxhash
 
 from wordtally.llm import components, language, mixing, packing, simhash, substrings, toxicity
+from wordtally.llm.suffixes import PrefixHashes
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, size int, kept string, toxicity string"
 
@@ -64,6 +65,19 @@ def test_repeats(docs, largest):
         assert len(text) - len(r.kept) == sum(s.end - s.start for s in r.removed)
 
 
+@pytest.mark.parametrize("largest", [20_000, 1], ids=["sorted", "counted"])
+def test_colliding_texts_are_no_repeats(spark, largest):
+    # Made up for the test: two beginnings with one polynomial hash, before the same words.
+    starts = "aaabadgaaablagjb", "gldaeaabbbaahaaa"
+    one, other = (PrefixHashes(s.encode()).sums[-1] for s in starts)
+    assert one == other
+    for seed in range(3):
+        texts = [start + words(random.Random(seed), 150) for start in starts]
+        table = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+        rows = substrings.without_repeats(table, max_equal_cores=largest).orderBy("doc_id").collect()
+        assert [bytes(r.kept) for r in rows] == rest_without_repeats(texts, 400) == [s.encode() for s in starts]
+
+
 def test_text_left_is_valid_and_keeps_columns(docs):
     left = substrings.with_text_left(docs)
     assert left.columns == docs.columns and left.count() == docs.count()

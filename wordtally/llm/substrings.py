@@ -3,7 +3,7 @@
 A string of ``window`` bytes repeats only if its core repeats: the half-length range in
 it with the least hash.  Windows that share a core position form a run, so a text gives
 about one row per hundred bytes, and most of them are unique and drop out.  A run whose
-whole extent occurs again repeats throughout.  For the others, the texts around equal
+whole extent occurs again, by a 128-bit digest of its bytes, repeats throughout.  For the others, the texts around equal
 cores are sorted as suffixes, to the right and, reversed, to the left of the core; the
 common extensions on both sides tell exactly which windows agree.
 """
@@ -11,6 +11,8 @@ common extensions on both sides tell exactly which windows agree.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,21 +25,26 @@ from wordtally.llm.tables import keep, read
 
 WINDOW_BYTES = 400
 # Ranges around cores that a task sorts together, and the most equal cores it may get;
-# windows around more frequent cores are counted by their hashes instead.
+# windows around more frequent cores are counted by their digests instead.
 SORTED_TOGETHER = 4096
 MAX_EQUAL_CORES = 20_000
 
 TEXT_KEY = ["doc_id", "text_hash"]
 
 
-def window_runs(text: bytes, window: int) -> tuple[PrefixHashes, np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes, first and last window of each run, and its core's hash.
+def digests(text: bytes, start: np.ndarray, end: np.ndarray) -> list[bytes]:
+    """Digests of ranges of ``text``; unlike the hashes of cores they tell any two strings apart."""
+    return [blake2b(text[a:b], digest_size=16).digest() for a, b in zip(start.tolist(), end.tolist())]
+
+
+def window_runs(text: bytes, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First and last window of each run, and its core's hash.
 
     The core of a window is the first of its half-length ranges with the least hash, so
     equal windows have equal cores at the same place.
     """
-    hashes, core = PrefixHashes(text), window // 2
-    each, width = hashes.every(core), window - core + 1
+    core = window // 2
+    each, width = PrefixHashes(text).every(core), window - core + 1
     least, reach = each, 1
     while 2 * reach <= width:
         least, reach = np.minimum(least[:-reach], least[reach:]), 2 * reach
@@ -46,7 +53,7 @@ def window_runs(text: bytes, window: int) -> tuple[PrefixHashes, np.ndarray, np.
     # A run ends where the least hash changes or its first place drops out.
     ends = np.flatnonzero((least[1:] != least[:-1]) | (each[: len(least) - 1] == least[:-1]))
     first, last = np.r_[0, ends + 1], np.r_[ends, len(least) - 1]
-    return hashes, first, last, least[first]
+    return first, last, least[first]
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
@@ -63,20 +70,22 @@ def repeated_runs(texts: DataFrame, window: int) -> DataFrame:
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, found = [], []
+            rows, found, extents = [], [], []
             for row, text in enumerate(batch.column(2)):
                 if len(text := text.as_py()) >= window:
-                    hashes, first, last, core = window_runs(text, window)
-                    found.append((first, last, core.view("i8"), hashes.of(first, last + window).view("i8")))
+                    first, last, core = window_runs(text, window)
+                    found.append((first, last, core.view("i8")))
+                    extents.append(digests(text, first, last + window))
                     rows.append(np.full(len(first), row))
             if rows:
                 keys = [batch.column(i).take(pa.array(np.concatenate(rows))) for i in range(2)]
-                kinds = (pa.int32(), pa.int32(), pa.int64(), pa.int64())
+                kinds = (pa.int32(), pa.int32(), pa.int64())
                 values = [pa.array(np.concatenate(v), kind) for v, kind in zip(zip(*found), kinds)]
+                values.append(pa.array(chain.from_iterable(extents), pa.binary()))
                 yield pa.RecordBatch.from_arrays([*keys, *values], names=[*TEXT_KEY, "first", "last", "core", "extent"])
 
     kind = texts.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, text_hash bigint, first int, last int, core bigint, extent bigint"
+    schema = f"doc_id {kind}, text_hash bigint, first int, last int, core bigint, extent binary"
     every = texts.mapInArrow(runs, schema)
     cores = every.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core")
     return keep(every.join(cores, "core").select(*TEXT_KEY, "first", "last", "core", "extent"), "repeated-runs")
@@ -197,19 +206,20 @@ def sorted_repeats(ranges: DataFrame, window: int) -> DataFrame:
 
 
 def counted_repeats(ranges: DataFrame, window: int) -> DataFrame:
-    """The same for cores too frequent to sort in one task: windows counted by hash."""
+    """The same for cores too frequent to sort in one task: windows counted by digest."""
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, part in enumerate(batch.column(batch.schema.get_field_index("part"))):
-                found = PrefixHashes(part.as_py()).every(window).view("i8")
+                starts = np.arange(len(part := part.as_py()) - window + 1)
+                found = digests(part, starts, starts + window)
                 own = batch.slice(row, 1).select(["core", *TEXT_KEY, "first", "single"])
                 columns = [c.take(pa.array(np.zeros(len(found), "i4"))) for c in own.columns]
-                columns[3] = pa.array((columns[3].to_numpy() + np.arange(len(found))).astype("i4"))
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(found)], names=[*own.schema.names, "window"])
+                columns[3] = pa.array((columns[3].to_numpy() + starts).astype("i4"))
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(found, pa.binary())], names=[*own.schema.names, "window"])
 
     kind = ranges.schema["doc_id"].dataType.simpleString()
-    schema = f"core bigint, doc_id {kind}, text_hash bigint, first int, single boolean, window bigint"
+    schema = f"core bigint, doc_id {kind}, text_hash bigint, first int, single boolean, window binary"
     every = ranges.mapInArrow(windows, schema)
     again = every.groupBy("core", "window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     return every.where("single").join(again, ["core", "window"]).select(*TEXT_KEY, "first", F.col("first").alias("last"))
