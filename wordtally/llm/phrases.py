@@ -12,9 +12,11 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtally.llm.tables import keep, read
@@ -33,11 +35,11 @@ SAMPLED_SHARE, HOT_SHARE, HOT_PARTS = 0.01, 0.01, 64
 
 
 def text_edges(docs: DataFrame) -> DataFrame:
-    """``(lang, node, next, n)``: edges of the texts, counted task by task.
+    """``(edge, n)``: edges of the texts, counted task by task.
 
-    Every word starts one edge.  ``node`` is the word with the one behind it, ``next`` the
-    word after these; at the end of a piece ``next`` is empty, and the last word is a node
-    by itself.
+    Every word starts one edge: it, the two words behind it and the language, joined by
+    spaces.  Words behind the end of a piece are empty.  One string takes about a third
+    less room in the shuffle than a column for each part.
     """
 
     def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,11 +47,11 @@ def text_edges(docs: DataFrame) -> DataFrame:
 
         def counted() -> Iterator[pa.RecordBatch]:
             for lang, found in counts.items():
-                for at in range(0, len(keys := list(found)), 50_000):
-                    node, after = zip(*keys[at : at + 50_000])
-                    texts = [pa.array(v, pa.binary()).cast(pa.string()) for v in (node, after)]
-                    n = pa.array([found[k] for k in keys[at : at + 50_000]], pa.int64())
-                    yield pa.RecordBatch.from_arrays([pa.array([lang] * len(node)), *texts, n], names=["lang", "node", "next", "n"])
+                every = zip(found.keys(), found.values())
+                while part := list(islice(every, 50_000)):
+                    edge, n = zip(*part)
+                    edge = pc.binary_join_element_wise(pa.array(edge, pa.binary()).cast(pa.string()), lang, " ")
+                    yield pa.RecordBatch.from_arrays([edge, pa.array(n, pa.int64())], names=["edge", "n"])
             counts.clear()
 
         for batch in batches:
@@ -57,15 +59,19 @@ def text_edges(docs: DataFrame) -> DataFrame:
                 found = counts.setdefault(lang, Counter())
                 for piece in PIECE_ENDS.split(text.as_py().lower()):
                     if words := piece.split():
-                        nodes = [*map(b" ".join, zip(words, words[1:])), words[-1]]
-                        found.update(zip(nodes, [*words[2:], b"", b""]))
+                        found.update(map(b" ".join, zip(words, [*words[1:], b""], [*words[2:], b"", b""])))
                 if sum(map(len, counts.values())) >= COUNTED_TOGETHER:
                     yield from counted()
         yield from counted()
 
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     rows = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), text.alias("text"))
-    return rows.mapInArrow(edges, "lang string, node string, next string, n bigint")
+    return rows.mapInArrow(edges, "edge string, n bigint")
+
+
+def node_of_edge() -> Column:
+    """The first two words of ``edge``, or one and a space at the end of a piece."""
+    return F.substring_index("edge", " ", 2)
 
 
 def hot_nodes(docs: DataFrame) -> list[str]:
@@ -73,10 +79,10 @@ def hot_nodes(docs: DataFrame) -> list[str]:
 
     They are looked for in a sample.  It decides only where edges are counted.
     """
-    counts = text_edges(docs.sample(SAMPLED_SHARE, seed=1)).groupBy("lang", "node").agg(F.sum("n").alias("n"))
+    counts = text_edges(docs.sample(SAMPLED_SHARE, seed=1)).groupBy(node_of_edge().alias("node")).agg(F.sum("n").alias("n"))
     counts = keep(counts, "sampled-nodes")
     total = counts.agg(F.sum("n")).first()[0] or 0
-    return [" ".join(r) for r in counts.where(F.col("n") >= HOT_SHARE * total).select("lang", "node").collect()]
+    return [r.node for r in counts.where(F.col("n") >= HOT_SHARE * total).select("node").collect()]
 
 
 def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
@@ -84,17 +90,20 @@ def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
 
     The empty phrase stands for all words of a language, however few.
     """
-    part = F.when(F.concat_ws(" ", "lang", "node").isin(hot_nodes(docs)), F.pmod(F.hash("next"), F.lit(HOT_PARTS))).otherwise(0)
-    edges = text_edges(docs).withColumn("part", part).repartition("lang", "node", "part")
-    whole = edges.groupBy("lang", "node", "part", "next").agg(F.sum("n").alias("n"))
-    longest = whole.where((F.col("next") != "") & (F.col("n") >= least)).select("lang", F.concat_ws(" ", "node", "next").alias("phrase"), "n")
-    goes_on = F.sum(F.when(F.col("next") != "", F.col("n")).otherwise(0))
-    ends = F.sum(F.when(F.col("next") == "", F.col("n")).otherwise(0))
-    flow = edges.groupBy("lang", "node", "part").agg((goes_on + ends).alias("n"))
+    # Hot nodes fall into parts; the edges of any other one meet in one task.  No edge has an
+    # empty node; with it in the list, Spark can't drop the part as constant if no node is hot.
+    part = F.when(node_of_edge().isin("", *hot_nodes(docs)), F.pmod(F.hash("edge"), F.lit(HOT_PARTS)))
+    edges = text_edges(docs).repartition(node_of_edge(), part)
+    triple = F.substring_index("edge", " ", 3)
+    lang = F.substr(F.col("edge"), F.length(triple) + 2).alias("lang")
+    # Both aggregates read the same shuffle, for which they need the same columns and no filter below.
+    longest = edges.groupBy(node_of_edge(), part, "edge").agg(F.sum(F.when(~triple.endswith(" "), F.col("n"))).alias("n")).where(F.col("n") >= least)
+    flow = edges.groupBy(node_of_edge().alias("node"), part.alias("part"), lang).agg(F.sum("n").alias("n"))
     # Rare pairs stay behind; the parts of a hot one still have to be added.
-    pair = F.when(F.col("node").contains(" ") & ((F.col("part") > 0) | (F.col("n") >= least)), F.col("node"))
-    shorter = flow.select("lang", F.explode(F.array(F.lit(""), F.substring_index("node", " ", 1), pair)).alias("phrase"), "n")
-    every = longest.union(shorter.where("phrase IS NOT NULL")).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    first, second = F.substring_index("node", " ", 1), F.substring_index("node", " ", -1)
+    pair = F.when((second != "") & (F.col("part").isNotNull() | (F.col("n") >= least)), F.col("node"))
+    shorter = flow.select("lang", F.explode(F.array(F.lit(""), first, pair)).alias("phrase"), "n").where("phrase IS NOT NULL")
+    every = longest.select(lang, triple.alias("phrase"), "n").union(shorter).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     return keep(every.where((F.col("n") >= least) | (F.col("phrase") == "")), "phrase-counts")
 
 
