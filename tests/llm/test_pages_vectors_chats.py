@@ -9,6 +9,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from wordtally.llm import forest, pivots, search, toolchat, warc
 
@@ -100,3 +101,60 @@ def test_tool_chats(spark):
     assert all(json.loads(r.record)["role"] for r in found)
     assert sorted((r.call_id, r.problem) for r in found if r.part == 2 and r.call_id in ("c3", "lost")) == [("c3", None), ("c3", None), ("lost", "no call")]
     assert sum(r.part == 0 for r in found) == 3
+
+
+CALLS = "conv_id bigint, turn int, call_id string, after array<string>, name string, arguments string"
+
+
+def test_calls_that_build_on_several_others(spark):
+    # All calls are made up for the test.
+    links = {
+        "a": (1, []), "b": (2, ["a"]), "c": (3, ["a", "b", None, "gone"]), "late": (9, []), "d": (4, ["c", "late"]), "e": (5, ["d", "b"]),
+        "f": (12, ["e", "late"]), "r1": (6, ["r3", "a"]), "r2": (7, ["r1"]), "r3": (8, ["r2"]), "s": (8, ["s"]), "t": (20, ["r1"]), "u": (None, ["a"]), "v": (None, []),
+    }
+    rows = [(conv, turn, call, after, "x", "{}") for conv in (1, None) for call, (turn, after) in links.items()]
+    found = toolchat.ordered_calls(toolchat.distinct_calls(spark.createDataFrame(rows, CALLS))).collect()
+    assert len(found) == len(rows)
+    for conv in (1, None):
+        at = {r.call_id: (r.place, r.level) for r in found if r.conv_id == conv}
+        assert at == {
+            "a": (1, 0), "b": (2, 0), "c": (3, 0), "late": (9, 0), "d": (9, 1), "e": (9, 2), "f": (12, 0),
+            "r1": (None, None), "r2": (None, None), "r3": (None, None), "s": (None, None), "t": (20, 0), "u": (1, 1), "v": (None, 0),
+        }
+
+
+def test_calls_without_or_with_the_same_identifier(spark):
+    rows = [(1, 3, None, None, "f", "{}"), (1, 4, None, None, "f", "{}"), (1, 4, None, None, "f", "{}"), (1, None, "n", None, "f", "{}")]
+    rows += [(1, 2, "x", ["n"], "f", '{"a":2}'), (1, 2, "x", None, "f", '{"a":1}'), (1, 5, "x", None, "e", "{}")]
+    calls = spark.createDataFrame(rows, CALLS)
+    results = spark.createDataFrame([(1, "x", "r"), (1, "n", "r"), (1, None, "r")], "conv_id bigint, call_id string, content string")
+    found = toolchat.format_tool_chats(calls.selectExpr("conv_id", "turn", "name role", "name text").where("false"), calls, results, {"f": {"a?": "integer"}}).collect()
+    made = sorted((str(r.call_id), r.place, r.problem, r.record) for r in found if r.part == 1)
+    assert [m[:3] for m in made] == [("None", 3, "no identifier"), ("None", 4, "no identifier"), ("n", None, None), ("x", 2, None)]
+    assert '{"a":1}' in made[-1][3]
+    assert {(r.call_id, r.problem) for r in found if r.part == 2} == {("x", None), ("n", None), (None, "no call")}
+
+
+def test_nested_arguments(spark):
+    tool = {"place": {"city": "string", "at?": {"x": "number", "y": "number"}}, "tags?": ["string"], "stops?": [{"name": "string"}]}
+    cases = {
+        '{"place":{"city":"Rome","at":{"x":1,"y":2.5}},"tags":[],"stops":[{"name":"a"}]}': None,
+        '{"place":{"city":"Rome","at":null},"tags":["a","b"]}': None,
+        '{"place":"Rome"}': "place is no object",
+        '{"place":{}}': "missing place.city",
+        '{"place":{"city":"Rome","at":{"x":1}}}': "missing place.at.y",
+        '{"place":{"city":"Rome","zip":1}}': "unknown parameter in place",
+        '{"place":{"city":"Rome"},"tags":["a",1]}': "an item of tags is no string",
+        '{"place":{"city":"Rome"},"tags":"a"}': "tags is no list",
+        '{"place":{"city":"Rome"},"stops":[{"name":"a"},{}]}': "missing an item of stops.name",
+    }
+    table = spark.createDataFrame([(c,) for c in cases], "arguments string").repartition(2)
+    found = table.select("arguments", toolchat.argument_problem(table["arguments"], F.lit("go"), {"go": tool}).alias("problem")).collect()
+    assert {r.arguments: r.problem for r in found} == cases
+
+
+def test_no_chats(spark):
+    calls = spark.createDataFrame([], CALLS)
+    results = spark.createDataFrame([], "conv_id bigint, call_id string, content string")
+    messages = spark.createDataFrame([], "conv_id bigint, turn int, role string, text string")
+    assert toolchat.format_tool_chats(messages, calls, results, {}).collect() == []
