@@ -16,6 +16,7 @@ from functools import reduce
 from operator import or_
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -36,10 +37,9 @@ STEM_LENGTHS = range(3, 10)
 MIN_TOXIC_TEXTS = 5
 MIN_PRECISION = 0.97
 CHANCE_STEMS = 0.1
-MAX_STEMS = 400
 LEXICONS = 8
-# Documents per label for the lexicon, and about how many to train the classifier on per
-# label (toxic, clean and unknown).
+# Labelled documents per label for the lexicon, and about how many to train the classifier
+# on.  Unlabelled ones all count.
 LABELLED_DOCUMENTS = 5000
 CLASSIFIER_DOCUMENTS = 20_000
 THRESHOLD = 0.3
@@ -134,8 +134,8 @@ def toxic_stems(texts: DataFrame, labelled: dict[int, int]) -> tuple[str, ...]:
     for n in STEM_LENGTHS:
         start = F.left("stem", F.lit(n))
         marked = marked.join(shorter, (start == F.col("start")) & (F.length("stem") > n), "left_anti")
-    best = marked.orderBy(F.desc("bad"), "stem").limit(MAX_STEMS).collect()
-    return tuple(r["stem"] for r in best)
+    # No more than the words of a bounded sample.
+    return tuple(r["stem"] for r in marked.select("stem").orderBy(F.desc("bad"), "stem").collect())
 
 
 def vote_probabilities(bits: np.ndarray, label: np.ndarray, count: np.ndarray, rounds: int = 50) -> np.ndarray:
@@ -194,21 +194,44 @@ def confirmed_stems(model: ToxicityModel, votes: DataFrame) -> tuple[ToxicityMod
     return ToxicityModel(tuple(model.stems[i] for i in kept)), votes
 
 
-def classifier_sample(votes: DataFrame, total: dict[int, int]) -> list[Row]:
-    """``(stems, bits, label, weight)`` of a repeatable sample of the votes, equal ones in one row.
+def labelled_votes(votes: DataFrame, total: dict[int, int]) -> list[Row]:
+    """``(stems, bits, label, n)`` of a repeatable sample of the labelled votes, equal ones in one row.
 
-    It has about CLASSIFIER_DOCUMENTS texts of each label, or all of them.  The weights
-    give each label its share of all texts, ``total``, and add up to the sample's size.
+    It has about CLASSIFIER_DOCUMENTS texts of each label, or all of them; ``n`` is how many
+    texts a row stands for, so that the labels keep their numbers, ``total``.
     """
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
     taken = [(F.col("label") == k) & (place < int(CLASSIFIER_DOCUMENTS / n * (1 << 30))) for k, n in total.items()]
-    rows = votes.where(reduce(or_, taken)).groupBy("stems", "bits", "label").agg(F.count(F.lit(1)).alias("weight"))
+    rows = votes.where(reduce(or_, taken, F.lit(False))).groupBy("stems", "bits", "label").agg(F.count(F.lit(1)).alias("n"))
     rows = rows.orderBy("stems", "bits", "label").collect()
     sampled = Counter()
     for r in rows:
-        sampled[r["label"]] += r["weight"]
-    scale = sum(sampled.values()) / sum(total[k] for k in sampled) if sampled else 1
-    return [Row(**r.asDict() | {"weight": r["weight"] * total[r["label"]] / sampled[r["label"]] * scale}) for r in rows]
+        sampled[r["label"]] += r["n"]
+    return [Row(**r.asDict() | {"n": r["n"] * total[r["label"]] / sampled[r["label"]]}) for r in rows]
+
+
+def training_rows(model: ToxicityModel, votes: DataFrame, counts: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Features, chance of a toxic text and number of texts to fit the classifier to.
+
+    ``counts`` has ``(bits, label, n, chance)``.  Labelled texts come from a sample.  All
+    unlabelled ones count: those with the same votes share a row, which has for each stem
+    the share of them that contain it.
+    """
+    chance = {(r.bits, r.label): r.chance for r in counts.itertuples()}
+    known = counts[counts["label"] >= 0].groupby("label")["n"].sum().to_dict()
+    sample = labelled_votes(votes, known)
+    features = [model.features(r["stems"], r["bits"]) for r in sample]
+    rows = [(chance[r["bits"], r["label"]], r["n"]) for r in sample]
+    with_stem = votes.where("label < 0").select("bits", F.explode("stems").alias("stem")).groupBy("bits", "stem").agg(F.count(F.lit(1)).alias("n"))
+    found = with_stem.toPandas()  # at most every stem with every combination of votes
+    for r in counts[counts["label"] < 0].itertuples():
+        x = model.features([], r.bits)
+        own = found[found["bits"] == r.bits]
+        x[own["stem"].to_numpy("i8")] = own["n"] / r.n
+        features.append(x)
+        rows.append((r.chance, r.n))
+    target, n = np.array(rows, "f8").T
+    return np.array(features), target, n * min(1, 3 * CLASSIFIER_DOCUMENTS / n.sum())
 
 
 def train_with_votes(docs: DataFrame, labels: DataFrame) -> tuple[ToxicityModel, DataFrame]:
@@ -216,7 +239,8 @@ def train_with_votes(docs: DataFrame, labels: DataFrame) -> tuple[ToxicityModel,
 
     The lexicon comes from a bounded sample of labelled texts.  The voters then look at
     every document, and their votes are counted over all of them, with all labels; stems
-    that do not hold there are dropped.  The classifier learns from a sample in which every label keeps its true share by weight.
+    that do not hold there are dropped.  The classifier learns from these counts, and from a
+    sample of the labelled texts in which both labels keep their true share by weight.
     Null labels and ids are ignored; without any labels the list of insults still votes.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("_toxic"))
@@ -239,14 +263,9 @@ def train_with_votes(docs: DataFrame, labels: DataFrame) -> tuple[ToxicityModel,
     model, votes = confirmed_stems(model, votes)
     counts = votes.groupBy("bits", "label").agg(F.count(F.lit(1)).alias("n")).orderBy("bits", "label").toPandas()
     if len(counts):
-        bits, labels_, n = (counts[c].to_numpy() for c in ("bits", "label", "n"))
-        chance = vote_probabilities(bits, labels_, n.astype("f8"))
-        chances = dict(zip(zip(bits, labels_), chance))
-        chosen = classifier_sample(votes, counts.groupby("label")["n"].sum().to_dict())
-        if chosen:
-            x = np.array([model.features(r["stems"], r["bits"]) for r in chosen])
-            target = np.array([chances[r["bits"], r["label"]] for r in chosen])
-            model.weights = fit_weights(x, target, np.array([r["weight"] for r in chosen]))
+        bits, known_labels, n = (counts[c].to_numpy() for c in ("bits", "label", "n"))
+        counts["chance"] = vote_probabilities(bits, known_labels, n.astype("f8"))
+        model.weights = fit_weights(*training_rows(model, votes, counts))
     return model, votes.select("doc_id", "stems", "bits")
 
 
