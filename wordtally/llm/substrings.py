@@ -87,7 +87,8 @@ def repeated_runs(texts: DataFrame, window: int) -> DataFrame:
     kind = texts.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, text_hash bigint, first int, last int, core bigint, extent binary"
     every = texts.mapInArrow(runs, schema)
-    cores = every.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core")
+    # Stored first: a join right behind an aggregate can't deal a frequent core over several tasks.
+    cores = keep(every.groupBy("core").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("core"), "repeated-cores")
     return keep(every.join(cores, "core").select(*TEXT_KEY, "first", "last", "core", "extent"), "repeated-runs")
 
 
@@ -228,7 +229,7 @@ def counted_repeats(ranges: DataFrame, window: int) -> DataFrame:
 def repeated_windows(texts: DataFrame, window: int, max_equal_cores: int = MAX_EQUAL_CORES) -> DataFrame:
     """``(doc_id, text_hash, first, last)``: ranges of window starts that occur elsewhere too."""
     runs = repeated_runs(texts, window)
-    again = runs.groupBy("core", "extent").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    again = keep(runs.groupBy("core", "extent").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "repeated-extents")
     whole = runs.join(again, ["core", "extent"]).select(*TEXT_KEY, "first", "last")
     ranges = open_ranges(texts, runs, window)
     few = F.col("equal") <= max_equal_cores
