@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtally.llm.components import connected_components
-from wordtally.llm.tables import keep, read
+from wordtally.llm.tables import keep, read, unused_name
 
 BITS = 64
 HASH_SEED = 42
@@ -134,12 +134,13 @@ def one_per_group(docs: DataFrame, *, shingle: int = SHINGLE_WORDS, distance: in
 
     Of repeated rows one stays, and so does one of all texts without words.
     """
-    keys = {"_row": F.xxhash64("doc_id", "text"), "_text": F.hash("text")}
+    row, text = unused_name(docs, "_row"), unused_name(docs, "_text")
+    keys = {row: F.xxhash64("doc_id", "text"), text: F.hash("text")}
     keyed = docs.withColumns(keys)
     rows = keep(with_fingerprint(keyed.select("doc_id", "text", *keys), shingle), "fingerprints")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row", "_text")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", row, text)
     first = rows.groupBy("fingerprint").agg(F.min(order).alias("first"))
-    chosen = grouped(first, distance).groupBy("component").agg(F.min("first").alias("first")).select("first._row", "first._text")
+    chosen = grouped(first, distance).groupBy("component").agg(F.min("first").alias("first")).select(f"first.{row}", f"first.{text}")
     return keyed.join(chosen, list(keys), "left_semi").dropDuplicates(list(keys)).drop(*keys)
 
 
