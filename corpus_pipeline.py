@@ -12,6 +12,10 @@ from wordtally.llm import mixing, packing, simhash, substrings, toxicity
 from wordtally.llm.tables import keep, read
 
 
+# A passage of more than 50 words, however short these are, has about as many bytes.
+REPEATED_BYTES = 250
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out documents that the toxicity classifier rejects."""
     return toxicity.without_toxic(docs, toxicity.training_labels(read(spark, data_dir, "labels")))
@@ -23,8 +27,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut strings of 400 bytes and more that occur several times out of the texts."""
-    return substrings.with_text_left(docs)
+    """Cut strings of 250 bytes and more that occur several times out of the texts."""
+    return substrings.with_text_left(docs, REPEATED_BYTES)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
