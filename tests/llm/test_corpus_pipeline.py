@@ -25,7 +25,7 @@ def test_passages_of_over_fifty_short_words_go(spark):
     found = {r.doc_id: r for r in corpus_pipeline.cut_repeats(spark, table(spark, texts), "").collect()}
     assert {i: r.text for i, r in found.items() if i > 1} == dict(enumerate(texts[2:], 2))
     assert (found[0].text, found[1].text) == (f"{parts[0]}1 {parts[1]}", f"{parts[2]}2")
-    assert all(r.n_chars == len(r.text or "") for r in found.values())
+    assert all(r.n_chars == (None if r.text is None else len(r.text)) for r in found.values())
 
 
 def test_one_of_each_group_stays_with_all_its_columns(spark):
