@@ -11,7 +11,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wordtally.functions.text import binary_text, length_category, output_file_of_category, utf16_length
+from wordtally.functions.text import (
+    binary_text, is_bookkeeping_name, length_category, output_file_of_category, token_array, utf16_length
+)
 from wordtally.operators.counts import word_count
 from wordtally.plans.inputs import table
 from wordtally.session import new_output_dir
@@ -117,6 +119,49 @@ def _first_at_or_after(times: str, moment: str) -> Column:
     )
 
 
+def run_input_sizes(
+    runs: DataFrame, corpus_files: DataFrame, file_lines: DataFrame, file_contents: DataFrame
+) -> DataFrame:
+    """Input and duration of each run: ``(run_id, job, files, tokens, seconds, tokens_per_second)``.
+
+    A run reads its corpus as it stood at submission (see ``snapshot_results``).  Each file
+    and line is counted for the first run that sees it; running totals over a corpus's
+    submission times give the others.  ``tokens_per_second`` is null for runs without a
+    known, positive duration.
+    """
+    runs = runs.select("run_id", "job", input_corpus("input_path").alias("corpus"), "submitted_at", "ended_at")
+    times = runs.groupBy("corpus").agg(F.sort_array(F.collect_set("submitted_at")).alias("_times"))
+    none = F.lit(0).cast("bigint")
+    files = corpus_files.where(~is_bookkeeping_name("file_name")).select(
+        "corpus", F.col("arrived_at").alias("_seen"), F.lit(1).cast("bigint").alias("files"), none.alias("tokens")
+    )
+    text = corpus_text(
+        corpus_files, file_lines, file_contents, line_extra=("ingested_at",), file_extra=("arrived_at",)
+    )
+    seen = F.greatest("arrived_at", F.coalesce("ingested_at", "arrived_at"))
+    lines = text.select("corpus", seen.alias("_seen"), none.alias("files"), F.size(token_array("line")).cast("bigint").alias("tokens"))
+    first = F.get("_times", _first_at_or_after("_times", "_seen")).alias("submitted_at")
+    placed = files.union(lines).join(times, "corpus").select("corpus", first, "files", "tokens")
+    every = placed.union(runs.select("corpus", "submitted_at", none, none)).where("submitted_at IS NOT NULL")
+    added = every.groupBy("corpus", "submitted_at").agg(F.sum("files").alias("files"), F.sum("tokens").alias("tokens"))
+    so_far = Window.partitionBy("corpus").orderBy("submitted_at")  # one row per submission time
+    totals = added.select("corpus", "submitted_at", *[F.sum(c).over(so_far).alias(c) for c in ("files", "tokens")])
+    seconds = (F.unix_micros("ended_at") - F.unix_micros("submitted_at")) / 1_000_000
+    return runs.join(totals, ["corpus", "submitted_at"]).select(
+        "run_id", "job", "files", "tokens", seconds.alias("seconds"), F.when(seconds > 0, F.col("tokens") / seconds).alias("tokens_per_second")
+    )
+
+
+def run_time_by_input_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Input and duration of every successful run (see ``run_input_sizes``), to compare the jobs."""
+    return run_input_sizes(
+        table(spark, data_dir, "job_runs").where("status = 'SUCCEEDED'"),
+        table(spark, data_dir, "corpus_files"),
+        table(spark, data_dir, "file_lines"),
+        table(spark, data_dir, "file_contents"),
+    )
+
+
 def snapshot_results(
     runs: DataFrame, corpus_files: DataFrame, file_lines: DataFrame, file_contents: DataFrame
 ) -> DataFrame:

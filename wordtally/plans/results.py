@@ -141,10 +141,15 @@ def updated_corpus_totals(
     base_counts = recs.join(base.select("run_id", F.col("corpus").alias("_c")), "run_id", "inner").select(
         F.col("_c").alias("corpus"), F.col("key").alias("word"), "cnt"
     )
-    text = corpus_text(corpus_files, file_lines, file_contents, file_extra=("arrived_at",))
-    fresh = text.join(base.select("corpus", "_base_at"), "corpus", "left").where(
+    # Stored first, so that Spark knows its size: a short list of new files is broadcast, and
+    # only their records are shuffled.
+    new_files = new_output_dir(corpus_files.sparkSession, "new-files")
+    since = corpus_files.join(base.select("corpus", "_base_at"), "corpus", "left").where(
         F.col("_base_at").isNull() | (F.col("arrived_at") > F.col("_base_at"))
     )
+    since.select(*corpus_files.columns).write.parquet(new_files)
+    listed = corpus_files.sparkSession.read.parquet(new_files)
+    fresh = corpus_text(listed, file_lines.join(listed, "file_id", "left_semi"), file_contents)
     new_counts = word_count(fresh.select("corpus", "line"), "line", by=["corpus"])
     return merge_counts(base_counts, new_counts, key="word", by=["corpus"])
 

@@ -5,17 +5,24 @@
 * ``vocabulary_growth``: new and cumulative distinct words per UTC day of delivery.
 * ``duplicate_file_groups``: files of a corpus with identical content; every job
   counts each copy, so these groups explain inflated counts.
+* ``daily_word_trends``: how each word's share of the text changes from day to day.
+* ``word_spelling_groups``: words that differ only in case, attached punctuation or the
+  encoding of accents, which the jobs count apart.
 """
 
 from __future__ import annotations
 
+import unicodedata
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordtally.functions.text import token_array
 from wordtally.functions.time import utc_day
+from wordtally.operators.counts import word_count
 from wordtally.plans.inputs import lines_of_corpus, table
-from wordtally.sources.corpus import file_table
+from wordtally.sources.corpus import content_lines, file_table
 
 
 def word_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +54,55 @@ def vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_day.withColumn("vocabulary", F.sum("new_words").over(running))
 
 
+def daily_word_trends(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Each word's count per UTC day of delivery against the ``days`` before it.
+
+    ``(day, word, cnt, prev_cnt, rise)``: ``rise`` is the word's share of the day's tokens
+    over its share in the days before, null if it did not occur there.
+    """
+    lines = lines_of_corpus(spark, data_dir, extra=("ingested_at",)).select(utc_day("ingested_at").alias("day"), "line")
+    counts = word_count(lines, "line", by=["day"])
+    date = F.unix_date("day")
+    before = Window.partitionBy("word").orderBy(date).rangeBetween(-days, -1)  # one row per day
+    words = counts.withColumn("prev_cnt", F.coalesce(F.sum("cnt").over(before), F.lit(0)))
+    totals = counts.groupBy("day").agg(F.sum("cnt").alias("_all"))
+    totals = totals.withColumn("_prev_all", F.sum("_all").over(Window.orderBy(date).rangeBetween(-days, -1)))
+    share, prev_share = F.col("cnt") / F.col("_all"), F.col("prev_cnt") / F.col("_prev_all")
+    rise = F.when(F.col("prev_cnt") > 0, share / prev_share)
+    return words.join(totals, "day").select("day", "word", "cnt", "prev_cnt", rise.alias("rise"))
+
+
+def word_core(word: str) -> str:
+    """``word`` without what is neither letter, mark nor digit at its ends; all of it if nothing else is there."""
+    kept = [i for i, char in enumerate(word) if unicodedata.category(char)[0] in "LMN"]
+    return word[kept[0] : kept[-1] + 1] if kept else word
+
+
+def spelling_key(core: str) -> str:
+    """The same for all spellings that differ only in case or in how accents are encoded."""
+    return unicodedata.normalize("NFD", unicodedata.normalize("NFD", core).casefold())
+
+
+def _spelling(words: pa.Array) -> pa.Array:
+    cores = [word_core(w) for w in words.to_pylist()]
+    return pa.StructArray.from_arrays([pa.array(cores, pa.string()), pa.array(map(spelling_key, cores), pa.string())], ["core", "key"])
+
+
+def word_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spellings of one word: ``(word, spellings, cnt)``.
+
+    ``word`` is the most frequent spelling without attached punctuation.  Spark has no
+    function for Unicode normal forms, so each distinct word goes through Python once.
+    """
+    skipped = file_table(table(spark, data_dir, "corpus_files")).where("bookkeeping")
+    contents = table(spark, data_dir, "file_contents").join(skipped, "file_id", "left_anti")
+    text = lines_of_corpus(spark, data_dir).select("line").union(content_lines(contents).select("line"))
+    spelled = word_count(text, "line").withColumn("s", F.arrow_udf(_spelling, "core string, key string")("word"))
+    cores = spelled.groupBy("s.key", "s.core").agg(F.count(F.lit(1)).alias("spellings"), F.sum("cnt").alias("cnt"))
+    most = F.min(F.struct(-F.col("cnt"), "core"))
+    return cores.groupBy("key").agg(most["core"].alias("word"), F.sum("spellings").alias("spellings"), F.sum("cnt").alias("cnt")).drop("key")
+
+
 def duplicate_file_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files whose content equals another file's in the same corpus.
 
