@@ -82,11 +82,12 @@ def test_templates_need_enough_words(spark):
 def plain_collocations(docs, least, percent, top):
     counts, totals, found = defaultdict(Counter), Counter(), []
     for lang, text in docs:
+        lang = "und" if lang is None else lang
         for piece in re.split(r"[.,;:!?\x0A-\x0D]", (text or "").translate(UPPER)):
             words = re.findall(r"[^\x20\x09]+", piece)
-            totals[lang or "und"] += len(words)
+            totals[lang] += len(words)
             for k in (1, 2, 3):
-                counts[lang or "und"].update(tuple(words[i : i + k]) for i in range(len(words) - k + 1))
+                counts[lang].update(tuple(words[i : i + k]) for i in range(len(words) - k + 1))
     for lang, count in counts.items():
         longer = Counter()
         for gram, a in count.items():
@@ -109,7 +110,7 @@ def made_up_texts():
     words = ["Of", "of", "the", "a", "É", "中", "x-y", "b\tc", "end.", "so,", "why?\n", "\x0b", "x y"]
     texts = [" ".join(rng.choices(words, k=rng.randint(0, 200))) for _ in range(60)]
     texts += [passage] * 12 + ["go round " * 40, "a a a a a a a a a a a a a", "", None, "one", "...", "\x00 \x00 " * 15]
-    return [(i, t, [None, "en", "de", "und"][i % 4 if t != passage else 1]) for i, t in enumerate(texts)]
+    return [(i, t, [None, "en", "de +%20 x", "und", ""][i % 5 if t != passage else 1]) for i, t in enumerate(texts)]
 
 
 @pytest.mark.parametrize("together", [phrases.COUNTED_TOGETHER, 20])

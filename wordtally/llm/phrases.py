@@ -13,6 +13,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from itertools import islice
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -37,9 +38,10 @@ SAMPLED_SHARE, HOT_SHARE, HOT_PARTS = 0.01, 0.01, 64
 def text_edges(docs: DataFrame) -> DataFrame:
     """``(edge, n)``: edges of the texts, counted task by task.
 
-    Every word starts one edge: it, the two words behind it and the language, joined by
-    spaces.  Words behind the end of a piece are empty.  One string takes about a third
-    less room in the shuffle than a column for each part.
+    Every word starts one edge: the language, it and the two words behind it, joined by
+    spaces.  Words behind the end of a piece are empty, and the language is URL-encoded, so
+    it has no spaces of its own.  One string takes about a third less room in the shuffle
+    than a column for each part.
     """
 
     def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,7 +52,7 @@ def text_edges(docs: DataFrame) -> DataFrame:
                 every = zip(found.keys(), found.values())
                 while part := list(islice(every, 50_000)):
                     edge, n = zip(*part)
-                    edge = pc.binary_join_element_wise(pa.array(edge, pa.binary()).cast(pa.string()), lang, " ")
+                    edge = pc.binary_join_element_wise(quote(lang, safe=""), pa.array(edge, pa.binary()).cast(pa.string()), " ")
                     yield pa.RecordBatch.from_arrays([edge, pa.array(n, pa.int64())], names=["edge", "n"])
             counts.clear()
 
@@ -70,8 +72,8 @@ def text_edges(docs: DataFrame) -> DataFrame:
 
 
 def node_of_edge() -> Column:
-    """The first two words of ``edge``, or one and a space at the end of a piece."""
-    return F.substring_index("edge", " ", 2)
+    """Language and first two words of ``edge``; at the end of a piece the second is empty."""
+    return F.substring_index("edge", " ", 3)
 
 
 def hot_nodes(docs: DataFrame) -> list[str]:
@@ -94,17 +96,18 @@ def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     # empty node; with it in the list, Spark can't drop the part as constant if no node is hot.
     part = F.when(node_of_edge().isin("", *hot_nodes(docs)), F.pmod(F.hash("edge"), F.lit(HOT_PARTS)))
     edges = text_edges(docs).repartition(node_of_edge(), part)
-    triple = F.substring_index("edge", " ", 3)
-    lang = F.substr(F.col("edge"), F.length(triple) + 2).alias("lang")
     # Both aggregates read the same shuffle, for which they need the same columns and no filter below.
-    longest = edges.groupBy(node_of_edge(), part, "edge").agg(F.sum(F.when(~triple.endswith(" "), F.col("n"))).alias("n")).where(F.col("n") >= least)
-    flow = edges.groupBy(node_of_edge().alias("node"), part.alias("part"), lang).agg(F.sum("n").alias("n"))
+    whole = F.when(~F.col("edge").endswith(" "), F.col("n"))
+    longest = edges.groupBy(node_of_edge(), part, "edge").agg(F.sum(whole).alias("n")).where(F.col("n") >= least)
+    flow = edges.groupBy(node_of_edge().alias("node"), part.alias("part")).agg(F.sum("n").alias("n"))
     # Rare pairs stay behind; the parts of a hot one still have to be added.
-    first, second = F.substring_index("node", " ", 1), F.substring_index("node", " ", -1)
-    pair = F.when((second != "") & (F.col("part").isNotNull() | (F.col("n") >= least)), F.col("node"))
-    shorter = flow.select("lang", F.explode(F.array(F.lit(""), first, pair)).alias("phrase"), "n").where("phrase IS NOT NULL")
-    every = longest.select(lang, triple.alias("phrase"), "n").union(shorter).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-    return keep(every.where((F.col("n") >= least) | (F.col("phrase") == "")), "phrase-counts")
+    lang, first = F.substring_index("node", " ", 1), F.substring_index("node", " ", 2)
+    pair = F.when(~F.col("node").endswith(" ") & (F.col("part").isNotNull() | (F.col("n") >= least)), F.col("node"))
+    shorter = flow.select(F.explode(F.array(F.concat(lang, F.lit(" ")), first, pair)).alias("edge"), "n").where("edge IS NOT NULL")
+    every = longest.select("edge", "n").union(shorter).groupBy("edge").agg(F.sum("n").alias("n"))
+    lang = F.substring_index("edge", " ", 1)
+    named = every.select(F.url_decode(lang).alias("lang"), F.substr(F.col("edge"), F.length(lang) + 2).alias("phrase"), "n")
+    return keep(named.where((F.col("n") >= least) | (F.col("phrase") == "")), "phrase-counts")
 
 
 def _chained(edges: DataFrame) -> DataFrame:
