@@ -27,6 +27,8 @@ LEAST_COUNT = 10
 # A pair gives way to a longer phrase that has this percentage of its occurrences.
 INSIDE_PERCENT = 50
 PHRASES_PER_LANGUAGE = 2000
+# The best phrases of a language are sought in so many parts before they meet.
+RANKED_PARTS = 64
 
 PIECE_ENDS = re.compile(rb"[.,;:!?\n\x0b\x0c\r]")
 # Different edges that a task counts before it hands them on.
@@ -184,7 +186,10 @@ def collocations(
     a, l, r = (F.col(c).cast("decimal(16,0)") for c in "alr")
     exact = cut.withColumns({"above": F.lit(1_000_000).cast("decimal(7,0)") * (a * a), "below": l * r})
     loosest = exact.select("lang", "phrase", "a", F.struct(F.expr("above div below").alias("score"), "k", "l", "r").alias("cut")).groupBy("lang", "phrase", "a").agg(F.min("cut").alias("cut"))
-    best = top_per_group(loosest.select("lang", "phrase", "a", "cut.*"), ["lang"], [F.desc("score"), F.desc("a"), F.col("phrase")], top)
+    # Spark cuts groups before a shuffle only for small limits, so a language is ranked in parts first.
+    order = [F.desc("score"), F.desc("a"), F.col("phrase")]
+    dealt = loosest.select("lang", "phrase", "a", "cut.*", F.pmod(F.hash("phrase"), F.lit(RANKED_PARTS)).alias("part"))
+    best = top_per_group(top_per_group(dealt, ["lang", "part"], order, top).drop("rank", "part"), ["lang"], order, top)
     totals = counts.where("phrase = ''").select("lang", "n")
     return best.join(totals, "lang").select("lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
