@@ -79,7 +79,9 @@ def top_per_group(
 
     Spark inserts a partial group limit before the shuffle for a ``row_number``
     filter, so each task sends at most ``k`` rows per group; a group with a huge
-    number of candidates never travels whole.
+    number of candidates never travels whole.  This holds for ``k`` up to
+    ``spark.sql.optimizer.windowGroupLimitThreshold`` (1000); beyond it, rank parts of
+    the groups first.
     """
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(rank, F.row_number().over(w)).where(F.col(rank) <= k)
