@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from wordtally.plans import content, documents, line_counts, reports, requests, results, stats
+from wordtally.plans import content, documents, jobs, line_counts, reports, requests, results, stats
 
 
 def _plan(df) -> str:
@@ -100,3 +100,9 @@ def test_distinct_estimates_move_sketches_not_records(spark, small_dir):
         # Each exchange above the records ships partial sketches, not records.
         assert all("partial_hll_sketch_agg" in lines[i + 1] for i in positions)
         assert "_chunk" not in plan  # no dedup: repeats do not change a distinct count
+
+
+def test_word_pairs_are_not_sorted_for_their_totals(spark, small_dir):
+    plan = _plan(jobs.word_pair_job(spark, small_dir))
+    assert "SortMergeJoin" not in plan
+    assert plan.count("Scan text") <= 2

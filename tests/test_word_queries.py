@@ -10,6 +10,8 @@ from collections import Counter, defaultdict
 import pandas as pd
 import pytest
 
+from pyspark.sql import functions as F
+
 from tests import model
 from wordtally.plans import jobs, requests, results, vocabulary
 from wordtally.plans.inputs import table
@@ -44,6 +46,16 @@ def test_word_pair_job(spark, data_dir, tmp_path):
         jobs.word_pair_job(spark, data_dir, str(tmp_path / "out"))
 
 
+def test_word_pair_job_without_pairs(spark, data_dir, tmp_path):
+    """Lines of single words have no pairs, so no result file is written."""
+    data = tmp_path / "data"
+    for name in ("corpus_files", "file_contents"):
+        spark.read.parquet(f"{data_dir}/{name}.parquet").limit(0 if name == "file_contents" else 5).write.parquet(f"{data}/{name}.parquet")
+    lines = spark.read.parquet(f"{data_dir}/file_lines.parquet").limit(5).withColumn("line", F.lit("single"))
+    lines.write.parquet(f"{data}/file_lines.parquet")
+    assert jobs.word_pair_job(spark, str(data)).collect() == []
+
+
 def _skipped(data_dir):
     files = model.load(data_dir, "corpus_files")
     return set(files.file_id[files.file_name.map(model.bookkeeping)])
