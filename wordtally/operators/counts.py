@@ -100,6 +100,19 @@ def checked_sum(c: str) -> Column:
     )
 
 
+# Stored counts that one task merges, so that its hash table stays small (about 100 MB).
+COUNTS_PER_TASK = 250_000
+
+
+def spread_counts(stored: DataFrame, *keys: str) -> DataFrame:
+    """Deal stored counts by ``keys`` over as many tasks as their number asks for, to be merged there.
+
+    Partial counts hold few repeats, so summing them while they are read would only fill a
+    hash table as large as the part of a file that a task reads.
+    """
+    return stored.repartition(stored.count() // COUNTS_PER_TASK + 1, *keys)
+
+
 def merge_counts(
     *dfs: DataFrame, key: str = "word", cnt: str = "cnt", by: Sequence[str] = ()
 ) -> DataFrame:
