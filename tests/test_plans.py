@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from wordtally.plans import content, documents, jobs, line_counts, reports, requests, results, stats
+from wordtally.sources import corpus
 
 
 def _plan(df) -> str:
@@ -106,3 +107,12 @@ def test_word_pairs_are_not_sorted_for_their_totals(spark, small_dir):
     plan = _plan(jobs.word_pair_job(spark, small_dir))
     assert "SortMergeJoin" not in plan
     assert plan.count("Scan text") <= 2
+
+
+def test_large_line_tables_get_tasks_by_their_lines(spark, small_dir, monkeypatch):
+    expected = line_counts.word_count_of_lines(spark, small_dir)
+    monkeypatch.setattr(corpus, "LINES_PER_TASK", 500)
+    found = line_counts.word_count_of_lines(spark, small_dir)
+    lines = spark.read.parquet(f"{small_dir}/file_lines.parquet").count()
+    assert f", {lines // 500}), REPARTITION_BY_NUM" in _plan(found)
+    assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()

@@ -27,6 +27,9 @@ from wordtally.operators.numbering import with_chunk
 # (64 KiB): a file larger than that is split over several partitions.
 SPREAD_CHUNK_BITS = 16
 
+# Line records that one task takes in a large table: their distinct words fill a hash table of about 100 MB.
+LINES_PER_TASK = 40_000
+
 
 def file_table(corpus_files: DataFrame, *extra: str) -> DataFrame:
     """``(file_id, corpus, bookkeeping, *extra)`` from the file listing."""
@@ -86,7 +89,11 @@ def corpus_lines(
         rows = rows.where(F.col("line").isNotNull())
     if dedup:
         recs = with_chunk(rows, "byte_offset", chunk_bits=SPREAD_CHUNK_BITS)
-        recs = recs.repartition("file_id", "_chunk").distinct()
+        # Spark merges small partitions by their bytes, which says little about the words in them,
+        # but keeps a number that is given.
+        tasks = file_lines.count() // LINES_PER_TASK
+        usual = int(file_lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        recs = recs.repartition(*[tasks] * (tasks > usual), "file_id", "_chunk").distinct()
         # The chunk table is scanned without the text and reduced before its shuffle.
         places = with_chunk(file_lines.select("file_id", "byte_offset"), "byte_offset", chunk_bits=SPREAD_CHUNK_BITS)
         chunk_files = places.select("file_id", "_chunk").distinct().join(files, "file_id", how)
