@@ -116,3 +116,12 @@ def test_large_line_tables_get_tasks_by_their_lines(spark, small_dir, monkeypatc
     lines = spark.read.parquet(f"{small_dir}/file_lines.parquet").count()
     assert f", {lines // 500}), REPARTITION_BY_NUM" in _plan(found)
     assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
+
+
+def test_combining_comparison_shuffles_word_counts_once(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(stats, "LINES_PER_TASK", 500)
+    plan = _plan(stats.combining_comparison(spark, small_dir))
+    assert "Exchange hashpartitioning(word" in plan
+    assert "Exchange hashpartitioning(corpus#" in plan and ", word#" not in "".join(
+        line for line in plan.splitlines() if "ENSURE_REQUIREMENTS" in line
+    )

@@ -13,7 +13,7 @@ from wordtally.operators.numbering import top_per_group
 from wordtally.operators.tokens import tokenize
 from wordtally.plans.inputs import lines_of_corpus, table, text_of_corpus
 from wordtally.plans.line_counts import word_count_of_lines
-from wordtally.sources.corpus import content_lines, file_table
+from wordtally.sources.corpus import LINES_PER_TASK, content_lines, file_table
 
 
 def file_text_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +48,9 @@ def combining_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     the one before, so the text is tokenized once.
     """
     per_line = line_word_counts(text_of_corpus(spark, data_dir), "line", keys=["corpus", "file_id"])
+    # One shuffle serves all steps, into as many tasks as keep their hash tables small.
+    tasks = table(spark, data_dir, "file_lines").count() // LINES_PER_TASK + 1
+    per_line = per_line.repartition(tasks, "word", "corpus")
     per_file = per_line.groupBy("corpus", "file_id", "word").agg(
         F.sum("cnt").alias("tokens"), F.count(F.lit(1)).alias("line_counts")
     )
