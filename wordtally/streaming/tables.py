@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wordtally.operators.counts import checked_sum
+from wordtally.operators.counts import checked_sum, spread_counts
 from wordtally.sinks.versions import current_version, read_version, write_version
 
 
@@ -52,7 +52,7 @@ def _unfolded(spark: SparkSession, path: str, keys: Sequence[str], cnt: str) ->
 def read_counts_log(spark: SparkSession, path: str, keys: Sequence[str], cnt: str = "cnt") -> DataFrame:
     """Current totals of a count log: one row per key, from the folded table and later batches."""
     rows, _ = _unfolded(spark, path, keys, cnt)
-    return rows.groupBy(*keys).agg(checked_sum(cnt).cast("bigint").alias(cnt))
+    return spread_counts(rows, *keys).groupBy(*keys).agg(checked_sum(cnt).cast("bigint").alias(cnt))
 
 
 def fold_counts(spark: SparkSession, path: str, keys: Sequence[str], batch_id: int, cnt: str = "cnt") -> None:
@@ -63,7 +63,7 @@ def fold_counts(spark: SparkSession, path: str, keys: Sequence[str], batch_id: i
     """
     rows, folded = _unfolded(spark, path, keys, cnt)
     if folded is None or folded < batch_id:
-        totals = rows.groupBy(*keys).agg(checked_sum(cnt).cast("bigint").alias(cnt))
+        totals = spread_counts(rows, *keys).groupBy(*keys).agg(checked_sum(cnt).cast("bigint").alias(cnt))
         write_version(spark, _totals_path(path), batch_id, totals=totals)
 
 
