@@ -109,6 +109,12 @@ def test_word_pairs_are_not_sorted_for_their_totals(spark, small_dir):
     assert plan.count("Scan text") <= 2
 
 
+def test_requests_split_and_count_their_text_once(spark, small_dir):
+    names = ("job_runs", "corpus_files", "file_lines", "file_contents")
+    plan = _plan(requests.snapshot_results(*[spark.read.parquet(f"{small_dir}/{name}.parquet") for name in names]))
+    assert plan.count("Generate explode(array_remove(split(") == 1
+
+
 def test_large_line_tables_get_tasks_by_their_lines(spark, small_dir, monkeypatch):
     expected = line_counts.word_count_of_lines(spark, small_dir)
     monkeypatch.setattr(corpus, "LINES_PER_TASK", 500)

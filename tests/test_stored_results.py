@@ -144,6 +144,21 @@ def test_request_files_and_statuses(spark, tmp_path):
     assert again.count() == 0 and text(1, 0, gzip.open) == "a::1\nb::2\nlongword::1\n"
 
 
+def test_requests_of_both_kinds_see_their_own_snapshots(spark):
+    lines = [(1, n, line, day) for n, (line, day) in enumerate([("a bb", 0), ("a", 2), ("a longword", 4), ("never", 9)])]
+    tables = corpus_tables(spark, [(1, "a", "f", 0)], lines)
+    jobs_by_day = [(1, "word_count_by_line"), (2, "length_histogram"), (3, "word_count_by_file"), (5, "length_histogram"), (5, "word_count_by_line")]
+    runs = [(n, job, "a", "o", 1, None, None, DAY + datetime.timedelta(days=day), None) for n, (day, job) in enumerate(jobs_by_day)]
+    found = requests.snapshot_results(spark.createDataFrame(runs, RUNS), *tables)
+    assert sorted((r.run_id, r.key, r.cnt) for r in found.collect()) == [
+        (0, "a", 1), (0, "bb", 1),
+        (1, "Short words", 3),
+        (2, "a", 2), (2, "bb", 1),
+        (3, "Long words", 1), (3, "Short words", 4),
+        (4, "a", 3), (4, "bb", 1), (4, "longword", 1),
+    ]
+
+
 def test_failed_request_is_recorded(spark, tmp_path):
     root = str(tmp_path / "runs")
     files, lines, contents = corpus_tables(spark, [(1, "a", "f", 0)], [(1, 0, "word", 0)])

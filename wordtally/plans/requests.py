@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wordtally.functions.text import (
     binary_text, is_bookkeeping_name, length_category, output_file_of_category, token_array, utf16_length
 )
-from wordtally.operators.counts import word_count
+from wordtally.operators.tokens import tokenize
 from wordtally.plans.inputs import table
 from wordtally.session import new_output_dir
 from wordtally.sinks.text import CODECS, file_of_key, format_counts, parse_count_record
@@ -162,74 +162,80 @@ def run_time_by_input_size(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def snapshot_results(
-    runs: DataFrame, corpus_files: DataFrame, file_lines: DataFrame, file_contents: DataFrame
+def _ranked_requests(runs: DataFrame) -> DataFrame:
+    """Accepted requests with ``_place``: 1 for a corpus's latest request time of the kind, 2 for the one before."""
+    latest_first = Window.partitionBy("corpus", "histogram").orderBy(F.desc("submitted_at"))
+    return _accepted_requests(runs).withColumn("_place", F.dense_rank().over(latest_first))
+
+
+def snapshot_counts(
+    requests: DataFrame, corpus_files: DataFrame, file_lines: DataFrame, file_contents: DataFrame
 ) -> DataFrame:
-    """Result records of the given requests over their corpus snapshots: ``(run_id, output_file, key, cnt)``.
+    """What the requests of each corpus and kind count: ``(corpus, histogram, key, cnt, _from, _to)``.
 
-    ``runs`` has the ``job_runs`` columns.  A request reads its corpus as it stood
-    at submission: files that had arrived
+    The requests whose ``_place`` lies from ``_from`` to ``_to`` find ``key`` ``cnt`` times.
+    A request reads its corpus as it stood at submission: files that had arrived
     and line records delivered by then, so a line counts for every request of its
     corpus submitted at or after ``max(arrived_at, ingested_at)``.
 
-    The text is tokenized once, not once per request: a line belongs to the first request
-    time of its corpus that sees it, found in the corpus's sorted request times, and words
-    are counted per corpus and such time.  For each kind of request, histograms and word
-    counts, these counts are carried to the kind's next request, made cumulative, and
-    expanded over the requests they serve.  Word-count keys go to file
-    ``hash(word) mod reducers``; categories to file 0 (short, medium) or 1.
+    The text is tokenized once, not once per request.  Each word is counted for both kinds,
+    as itself and as its length category, by the number of request times that see its line;
+    these are always the latest ones, so running totals give the count of each.
     """
-    requests = _accepted_requests(runs)
-    times = requests.groupBy("corpus").agg(F.sort_array(F.collect_set("submitted_at")).alias("_times"))
+    kinds = {"_word_times": F.col("histogram") == F.lit(False), "_category_times": F.col("histogram")}
+    times = requests.groupBy("corpus").agg(
+        F.max("submitted_at").alias("_last"),
+        *[F.sort_array(F.collect_set(F.when(kind, F.col("submitted_at")))).alias(name) for name, kind in kinds.items()],
+    )
     text = corpus_text(
         corpus_files, file_lines, file_contents, line_extra=("ingested_at",), file_extra=("arrived_at",)
     )
     seen = F.greatest("arrived_at", F.coalesce("ingested_at", "arrived_at"))
-    lines = text.select("corpus", "line", seen.alias("_seen")).join(times, "corpus")
-    placed = lines.select(
-        "corpus", "line", F.get("_times", _first_at_or_after("_times", "_seen")).alias("submitted_at")
-    ).where(F.col("submitted_at").isNotNull())
-    words = word_count(placed, "line", by=["corpus", "submitted_at"])
-    categories = (
-        words.select("corpus", "submitted_at", length_category(utf16_length("word")).alias("key"), "cnt")
-        .groupBy("corpus", "submitted_at", "key")
-        .agg(F.sum("cnt").alias("cnt"))
-    )
-    word_rows = _counts_per_request(words.withColumnRenamed("word", "key"), requests, F.col("histogram") == F.lit(False))
-    category_rows = _counts_per_request(categories, requests, F.col("histogram"))
-    return word_rows.select("run_id", file_of_key("key", F.col("_files")).alias("output_file"), "key", "cnt").unionByName(
-        category_rows.select("run_id", output_file_of_category("key").cast("int").alias("output_file"), "key", "cnt")
+    lines = text.select("corpus", "line", seen.alias("_seen")).join(F.broadcast(times), "corpus")
+    lines = lines.where("_seen IS NULL OR _seen <= _last")  # every request sees a line without a time
+    seen_by = [(F.size(name) - _first_at_or_after(name, "_seen")).alias(f"{name}_left") for name in kinds]
+    # Selected before the words are, hence computed once a line.
+    words = tokenize(lines.select("corpus", *seen_by, "line"), "line")
+    # The length is a column of its own, since the category compares it several times.
+    words = words.withColumn("_length", utf16_length("word")).withColumn("category", length_category("_length"))
+    as_word, as_category = ["corpus", "_word_times_left", "word"], ["corpus", "_category_times_left", "category"]
+    counted = words.groupingSets([as_word, as_category], *as_word, *as_category[1:]).agg(
+        F.count(F.lit(1)).alias("cnt"), (F.grouping("word") == 1).alias("histogram")
     )
+    new = counted.select(
+        "corpus",
+        "histogram",
+        F.coalesce("word", "category").alias("key"),
+        F.coalesce("_word_times_left", "_category_times_left").alias("_to"),
+        "cnt",
+    ).where("_to > 0")
+    # Keys first: they differ early, so they sort faster than the long paths of corpora.
+    along = Window.partitionBy("key", "corpus", "histogram").orderBy(F.desc("_to"))
+    later = F.coalesce(F.lead("_to").over(along), F.lit(0)) + 1
+    return new.select("corpus", "histogram", "key", F.sum("cnt").over(along).alias("cnt"), later.alias("_from"), "_to")
+
+
+def _counts_per_request(counts: DataFrame, requests: DataFrame, *extra: str) -> DataFrame:
+    """Expand ``snapshot_counts`` over the requests they serve: ``(run_id, output_file, key, cnt, *extra)``.
+
+    Word-count keys go to file ``hash(word) mod reducers``; categories to file 0 (short,
+    medium) or 1.
+    """
+    served = counts.select("corpus", "histogram", "key", "cnt", F.explode(F.sequence("_from", "_to")).alias("_place"))
+    found = served.join(F.broadcast(requests), ["corpus", "histogram", "_place"])
+    output_file = F.when(F.col("histogram"), output_file_of_category("key")).otherwise(file_of_key("key", F.col("_files")))
+    return found.select("run_id", output_file.cast("int").alias("output_file"), "key", "cnt", *extra)
 
 
-def _counts_per_request(counts: DataFrame, requests: DataFrame, kind: Column) -> DataFrame:
-    """What each request of a kind counts: ``(run_id, _files, key, cnt)``.
+def snapshot_results(
+    runs: DataFrame, corpus_files: DataFrame, file_lines: DataFrame, file_contents: DataFrame
+) -> DataFrame:
+    """Result records of the given requests over their corpus snapshots: ``(run_id, output_file, key, cnt)``.
 
-    ``counts`` holds ``(corpus, submitted_at, key, cnt)``, new occurrences by the request time
-    that first sees them, which may be that of a request of another kind.
+    ``runs`` has the ``job_runs`` columns.  See ``snapshot_counts`` for what a request reads.
     """
-    by_time = Window.partitionBy("corpus").orderBy("submitted_at")
-    # Rank of the kind's first request at or after each request time of the corpus.
-    steps = requests.groupBy("corpus", "submitted_at").agg(F.max(kind.cast("int")).alias("_own"))
-    ranks = steps.select(
-        "corpus",
-        "submitted_at",
-        "_own",
-        (F.sum("_own").over(by_time) - F.col("_own") + 1).alias("_rank"),
-        F.sum("_own").over(Window.partitionBy("corpus")).alias("_last"),
-    ).where(F.col("_rank") <= F.col("_last"))
-    new = (
-        counts.join(ranks, ["corpus", "submitted_at"])
-        .groupBy("corpus", "key", "_rank", "_last")
-        .agg(F.sum("cnt").alias("_new"))
-    )
-    along = Window.partitionBy("corpus", "key").orderBy("_rank")
-    served_until = F.coalesce(F.lead("_rank").over(along) - 1, F.col("_last"))
-    served = new.select(
-        "corpus", "key", F.sum("_new").over(along).alias("cnt"), "_rank", served_until.alias("_until")
-    ).select("corpus", "key", "cnt", F.explode(F.sequence("_rank", "_until")).alias("_rank"))
-    ranked = requests.where(kind).join(ranks.where("_own = 1"), ["corpus", "submitted_at"])
-    return served.join(ranked.select("run_id", "_files", "corpus", "_rank"), ["corpus", "_rank"])
+    requests = _ranked_requests(runs)
+    return _counts_per_request(snapshot_counts(requests, corpus_files, file_lines, file_contents), requests)
 
 
 # Columns of the status log that lies beside the result files.
@@ -292,27 +298,26 @@ def run_requests(
     )
     _log_status(checks.where("reason IS NOT NULL"), output_root, "REFUSED", 0)
     _log_status(opts, output_root, "RUNNING", 1)
-    # Place each (run, file) group in one task, sort it by key bytes, and
-    # materialise that once in the shared checkpoint folder; each codec's write
-    # then filters the copy, which keeps its partitioning and order, so no write
-    # shuffles or sorts again.
+    # Counts are stored once, before they are expanded over the requests they serve; each
+    # codec's write expands those of its own requests, places each (run, file) group in one
+    # task and sorts it by key bytes.
+    requests = _ranked_requests(runs).join(opts, "run_id")
+    counts_path = new_output_dir(spark, "request-counts")
     try:
-        placed = (
-            snapshot_results(runs, corpus_files, file_lines, file_contents)
-            .join(opts, "run_id", "inner")
-            .repartition("run_id", "output_file")
-            .sortWithinPartitions("run_id", "output_file", binary_text("key"))
-            .checkpoint(eager=True)
-        )
+        snapshot_counts(requests, corpus_files, file_lines, file_contents).write.parquet(counts_path)
     except Exception:
         _log_status(opts, output_root, "FAILED", 2)
         raise
+    counts = spark.read.parquet(counts_path)
     errors = []
     for codec in (None, *CODECS):
         of_codec = F.col("_codec").eqNullSafe(F.lit(codec))
-        part = placed.where(of_codec).select(
-            "run_id", "output_file", format_counts("key", "cnt", F.col("_sep")).alias("value")
+        placed = (
+            _counts_per_request(counts, requests.where(of_codec), "_sep")
+            .repartition("run_id", "output_file")
+            .sortWithinPartitions("run_id", "output_file", binary_text("key"))
         )
+        part = placed.select("run_id", "output_file", format_counts("key", "cnt", F.col("_sep")).alias("value"))
         writer = part.write.mode("append").partitionBy("run_id", "output_file")
         try:
             writer.option("compression", codec or "none").text(output_root)
